@@ -61,7 +61,7 @@ def snapshot_checks(parsed: DataFrame, origin: str) -> Column:
 
     Needs ``html_present``, ``http_status``, ``html_tail`` (the page end),
     ``has_product_markup`` and ``url``."""
-    tail = F.lower(F.rtrim(F.col("html_tail"), F.lit(" \t\n\r\f")))
+    tail = F.col("html_tail")
     return (
         F.when(~F.col("html_present"), F.lit("no_response"))
         .when(F.col("http_status").isNotNull() & (F.col("http_status") != 200), F.lit("http_error"))
