@@ -35,26 +35,31 @@ def clean_array(col: Column | str) -> Column:
     return F.transform(_col(col), lambda x: clean_text(x))
 
 
-@pandas_udf("string")
-def _fold_accents(s: pd.Series) -> pd.Series:
+def _fold_accents_series(s: pd.Series) -> pd.Series:
     import unicodedata
 
     def fold(v):
-        if v is None:
-            return None
         d = unicodedata.normalize("NFKD", v)
         return "".join(ch for ch in d if not unicodedata.combining(ch)).lower()
 
     return s.map(fold, na_action="ignore")
 
 
-@pandas_udf("string")
-def _nfc(s: pd.Series) -> pd.Series:
+def _nfc_series(s: pd.Series) -> pd.Series:
     import unicodedata
 
     return s.map(lambda v: unicodedata.normalize("NFC", v), na_action="ignore")
 
 
+def _fold_accents(c: Column) -> Column:
+    # Built on call, not at import: workers import this module without a session.
+    return pandas_udf(_fold_accents_series, "string")(c)
+
+
+def _nfc(c: Column) -> Column:
+    return pandas_udf(_nfc_series, "string")(c)
+
+
 def title_words(col: Column | str) -> Column:
     """Words of a title, ignoring case, accents and punctuation.
 

@@ -255,3 +255,78 @@ def run_catalog(
     )
     run_report(records).write.mode("overwrite").parquet(f"{out_path}/report")
     return records
+
+
+# -- restartable runs ------------------------------------------------------------
+
+OUTCOME_SCHEMA = "file_id bigint, position bigint, status string, reason string"
+
+
+def _read_or_none(reader, path: str):
+    from pyspark.errors import AnalysisException
+
+    try:
+        return reader(path)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
+            return None
+        raise
+
+
+def read_outcomes(spark, out: str) -> DataFrame:
+    """``file_id, position, status, reason`` of every entry written under ``out``:
+    ok records from ``out/products``, the rest from ``out/quarantine``."""
+    parts = []
+    products = _read_or_none(spark.read.text, f"{out}/products")
+    if products is not None:
+        ids = F.from_json("value", "struct<file_id:bigint,position:bigint>")
+        parts.append(
+            products.select(
+                ids["file_id"].alias("file_id"),
+                ids["position"].alias("position"),
+                F.lit("ok").alias("status"),
+                F.lit(None).cast("string").alias("reason"),
+            )
+        )
+    quarantine = _read_or_none(spark.read.parquet, f"{out}/quarantine")
+    if quarantine is not None:
+        parts.append(quarantine.select("file_id", "position", "status", "reason"))
+    if not parts:
+        return spark.createDataFrame([], OUTCOME_SCHEMA)
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
+
+
+def resume_catalog(spark, frontier: DataFrame, snapshots: DataFrame, profiles: DataFrame, out: str) -> int:
+    """Continue a catalog run whose output lives under ``out``.
+
+    Entries already written (as an ok record or a quarantined entry) are
+    skipped with an anti-join; only the others are extracted and appended.
+    Each append is one Spark write job, committed whole, and an entry lands in
+    exactly one of the two outputs, so after any stop a restart completes the
+    run without duplicates, and restarting a finished run writes nothing.
+    Returns the number of entries written by this call."""
+    done = read_outcomes(spark, out).select("file_id", "position")
+    pending = frontier.join(done, ["file_id", "position"], "left_anti")
+    rec = cut_lineage(catalog_records(pending, snapshots, profiles).select(*RECORD_COLUMNS))
+    n = rec.count()
+    if n == 0:
+        return 0
+    accepted = rec.where(F.col("status") == "ok")
+    (
+        accepted.select(*json_record_columns(accepted), "category")
+        .write.mode("append")
+        .option("ignoreNullFields", "true")
+        .partitionBy("category")
+        .json(f"{out}/products")
+    )
+    (
+        rec.where(F.col("status") != "ok")
+        .select("file_id", "position", "category", "url", "snapshot_id", "file_key", "status", "reason")
+        .write.mode("append")
+        .partitionBy("category")
+        .parquet(f"{out}/quarantine")
+    )
+    return n

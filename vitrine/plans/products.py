@@ -232,3 +232,81 @@ def near_duplicate_titles_approx(
         .distinct()
     )
     return _pairs_with_jaccard(t, cands, threshold)
+
+
+# -- product identity ------------------------------------------------------------
+
+
+def identity_edges(parsed: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Undirected edges ``a < b`` between products sharing an image or a near-identical title.
+
+    An image shown for many products links each of them to the smallest one
+    (a star), which keeps the component and never emits all pairs."""
+    imgs = shared_images(parsed).select(
+        F.col("products")[0].alias("hub"), F.explode(F.slice("products", 2, 1 << 30)).alias("other")
+    )
+    by_image = imgs.select(F.col("hub").alias("a"), F.col("other").alias("b"))
+    by_title = title_near_duplicates(parsed, threshold).select(
+        F.col("product_a").alias("a"), F.col("product_b").alias("b")
+    )
+    return by_image.unionByName(by_title).distinct()
+
+
+def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """``node, component`` (the smallest node of its component) for every node on an edge.
+
+    Rounds of the large-star / small-star operations: each round is two
+    grouped joins, every node's label only decreases, and the number of rounds
+    grows with the logarithm of the component size rather than its diameter.
+    The grouped minimum combines map-side, so a hub node with a very large
+    neighbourhood is reduced in many tasks.  Each round's edges are written to
+    the shared checkpoint folder, which cuts the lineage."""
+    e = edges.select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v")).where(
+        F.col("u") != F.col("v")
+    ).distinct()
+    e = cut_lineage(e)
+    for _ in range(max_rounds):
+        both = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        # large star: link every larger neighbour of u to the smallest node of u's neighbourhood
+        m = both.groupBy("u").agg(F.min("v").alias("m"))
+        m = m.select("u", F.least("u", "m").alias("m"))
+        large = both.join(m, "u").where(F.col("v") > F.col("u")).select(
+            F.col("v").alias("u"), F.col("m").alias("v")
+        )
+        e1 = large.where(F.col("u") != F.col("v")).select(
+            F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")
+        ).distinct()
+        # small star: link u and its smaller neighbours to the smallest of them
+        small = e1.select(F.col("v").alias("u"), F.col("u").alias("v"))  # v < u
+        m2 = small.groupBy("u").agg(F.min("v").alias("m"))
+        e2 = (
+            small.join(m2, "u")
+            .select(F.col("v").alias("x"), F.col("m").alias("y"))
+            .unionByName(m2.select(F.col("u").alias("x"), F.col("m").alias("y")))
+            .where(F.col("x") != F.col("y"))
+            .select(F.least("x", "y").alias("u"), F.greatest("x", "y").alias("v"))
+            .distinct()
+        )
+        e2 = cut_lineage(e2)
+        changed = (
+            e2.join(e, ["u", "v"], "left_anti").limit(1).count()
+            + e.join(e2, ["u", "v"], "left_anti").limit(1).count()
+        )
+        e = e2
+        if changed == 0:
+            break
+    else:
+        raise RuntimeError("connected components did not converge")
+    # At the fixed point every edge joins a node to its component's smallest node.
+    labels = e.groupBy("v").agg(F.min("u").alias("component")).select(F.col("v").alias("node"), "component")
+    roots = labels.select(F.col("component").alias("node"), "component").distinct()
+    return labels.unionByName(roots).distinct()
+
+
+def product_identity_clusters(parsed: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Products linked by shared images or near-identical titles, grouped into clusters."""
+    comp = connected_components(identity_edges(parsed, threshold))
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return comp.join(sizes, "component").select(
+        F.col("node").alias("product_id"), F.col("component").alias("cluster_id"), "cluster_size"
+    )
