@@ -57,7 +57,7 @@ def extract_first(snapshots: DataFrame, rules: list) -> DataFrame:
     for r in scalar:
         vals = F.col("x")[r.column]
         first = F.when(F.size(vals) > 0, _attr_default(r, F.get(vals, 0)))
-        items.append(F.struct(F.lit(r.rule_id).alias("rule_id"), F.lit(r.field).alias("field"), first.alias("value")))
+        items.append(F.struct(F.lit(r.rule_id).cast("bigint").alias("rule_id"), F.lit(r.field).alias("field"), first.alias("value")))
     return ex.select("snapshot_id", F.inline(F.array(*items)))
 
 
@@ -70,7 +70,7 @@ def extract_all(snapshots: DataFrame, rules: list) -> DataFrame:
         vals = F.col("x")[r.column]
         if r.mode.startswith("attr:"):
             vals = F.transform(vals, lambda v: F.coalesce(v, F.lit("")))
-        items.append(F.struct(F.lit(r.rule_id).alias("rule_id"), F.lit(r.field).alias("field"), vals.alias("values")))
+        items.append(F.struct(F.lit(r.rule_id).cast("bigint").alias("rule_id"), F.lit(r.field).alias("field"), vals.alias("values")))
     return ex.select("snapshot_id", F.inline(F.array(*items)))
 
 

@@ -32,12 +32,16 @@ def spec_key_frequencies(records: DataFrame) -> DataFrame:
     )
 
 
+def _detail_is(key: str):
+    return lambda d: d["detail"] == F.lit(key)
+
+
 def spec_pivot(parsed: DataFrame) -> DataFrame:
     """Chosen specifications per product from its latest usable capture."""
     latest = latest_per_product(parsed)
     cols = []
     for name, key in SPEC_COLUMNS:
-        hit = F.filter("technical_details", lambda d, key=key: d["detail"] == F.lit(key))
+        hit = F.filter("technical_details", _detail_is(key))
         cols.append(F.get(hit, 0)["value"].alias(name))
     return latest.select("product_id", "snapshot_id", *cols)
 

@@ -35,7 +35,7 @@ def review_day(date_text):
     m = F.initcap(F.regexp_extract(date_text, _DATE, 2))
     y = F.regexp_extract(date_text, _DATE, 3)
     txt = F.concat_ws(" ", d, m, y)
-    return F.when(d != "", F.try_to_date(txt, F.lit("d MMMM yyyy")))
+    return F.when(d != "", F.try_to_date(txt, "d MMMM yyyy"))
 
 
 def review_dates(parsed: DataFrame) -> DataFrame:
