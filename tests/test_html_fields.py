@@ -88,7 +88,7 @@ def test_first_match_blank_and_missing():
 
 def test_text_modes_on_entities_and_breaks():
     html = "<div id='a'>a&nbsp;<b>b</b></div><div id='c'>a<br>b</div>"
-    assert first_value(html, "#a", "text") == "a <b>b</b>".replace("<b>", "").replace("</b>", "")
+    assert first_value(html, "#a", "text") == "a\u00a0b"
     assert first_value(html, "#a", "inner_html") == "a&nbsp;<b>b</b>"
     assert first_value(html, "#c", "visible_text") == "a\nb"
 
