@@ -66,14 +66,14 @@ def test_review_date_selector_override(spark):
 
 def test_clean_text_cases(spark):
     df = spark.createDataFrame(
-        [("\n a\nb \t",), (" a  b﻿",), ("‎a",), (None,), ("a\r\tb",)], "s string"
+        [("\n a\nb \t",), ("\u00a0a  b\ufeff",), ("\u200ea",), (None,), ("a\r\tb",)], "s string"
     )
     got = [r[0] for r in df.select(clean_text("s")).collect()]
-    assert got == ["ab", "a  b", "‎a", None, "a\r\tb"]
+    assert got == ["ab", "a  b", "\u200ea", None, "a\r\tb"]
 
 
 def test_clean_text_is_idempotent(spark):
-    df = spark.createDataFrame([("　 x\n\ny  ",), (" \t",)], "s string")
+    df = spark.createDataFrame([("\u3000 x\n\ny  ",), (" \t",)], "s string")
     once = df.select(clean_text("s").alias("s"))
     twice = once.select(clean_text("s").alias("s"))
     assert once.collect() == twice.collect()
