@@ -113,7 +113,8 @@ def write_url_lists(frontier: DataFrame, profiles: DataFrame, path: str) -> Data
     """Write one JSON array file per list under ``path/category=<c>/file_id=<id>/<list_name>``.
 
     Returns the written bodies.  The folder layout is Spark's partitioned text
-    layout, so the files can be uploaded as list files again."""
+    layout; each list's single part file is then renamed to its profile's list
+    name, so the files can be uploaded as list files again."""
     bodies = list_bodies(frontier)
     prof = bounded_broadcast(profiles.select("category", "list_name"), MAX_PROFILES, "shop_profiles")
     out = bodies.join(prof, "category")
@@ -125,4 +126,23 @@ def write_url_lists(frontier: DataFrame, profiles: DataFrame, path: str) -> Data
         .partitionBy("category", "file_id")
         .text(path)
     )
+    names = {r.category: r.list_name for r in prof.collect()}
+    _name_part_files(frontier.sparkSession, path, names)
     return bodies
+
+
+def _name_part_files(spark, path: str, names: dict) -> None:
+    """Rename the part file of every ``category=<c>/file_id=<id>`` folder this job just
+    wrote to the category's list name (file-system metadata operations only)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(conf)
+    statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}/category=*/file_id=*/part-*"))
+    for st in statuses or []:
+        part = st.getPath()
+        folder = part.getParent()
+        category = folder.getParent().getName().split("=", 1)[1]
+        name = names.get(category)
+        if name:
+            fs.rename(part, jvm.org.apache.hadoop.fs.Path(folder, name))
