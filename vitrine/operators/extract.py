@@ -49,7 +49,7 @@ class Rule:
         return f"r{self.rule_id}" if self.rule_id >= 0 else f"rm{-self.rule_id}"
 
     def checked(self) -> "Rule":
-        """Reject selectors and modes outside the supported subset on the driver."""
+        """Reject selectors and modes outside the supported subset before any task runs."""
         if self.selector:
             dom.Selector(self.selector)
         if self.row_selector:

@@ -221,14 +221,18 @@ def with_product_fields(extracted: DataFrame, pr: ProductRules, url_col: str = "
 
 
 def parse_product_pages(
-    pages: DataFrame, rules: ProductRules | None = None, spread_pages: bool = True
+    pages: DataFrame,
+    rules: ProductRules | None = None,
+    spread_pages: bool = True,
+    partitions_like: DataFrame | None = None,
 ) -> DataFrame:
     """Product fields of each page of ``pages(snapshot_id, url, captured_at, html, ...)``.
 
     The caller selects and filters ``pages`` first; the pass returns every
     other column unchanged plus the record fields.  ``spread_pages=False``
-    leaves the partitioning alone (required for streaming inputs)."""
+    leaves the partitioning alone (required for streaming inputs);
+    ``partitions_like`` is the table scan whose splits ``pages`` keeps."""
     pr = rules or ProductRules()
     keep = [c for c in pages.columns if c != "html"]
-    ex = extract(spread(pages) if spread_pages else pages, pr.all(), keep=keep)
+    ex = extract(spread(pages, like=partitions_like) if spread_pages else pages, pr.all(), keep=keep)
     return with_product_fields(ex, pr)

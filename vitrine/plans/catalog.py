@@ -105,7 +105,7 @@ def catalog_records(
     attached = attach_pages(frontier, snapshots)
     pages, _ = _chosen_pages(attached, snapshots, frontier)
     parsed = (
-        parse_product_pages(pages, rules)
+        parse_product_pages(pages, rules, partitions_like=snapshots)
         # Re-delivered copies parse to identical rows; keep one per capture.
         .dropDuplicates(["snapshot_id"])
         .drop("url")
@@ -143,7 +143,7 @@ def build_catalog(
     profiles: DataFrame,
     rules: ProductRules | None = None,
 ) -> DataFrame:
-    """One record per entry of every valid list (the contract columns only)."""
+    """One record per entry of every valid list (the record columns only)."""
     frontier = frontier_with_files(url_list_files, profiles)
     return catalog_records(frontier, snapshots, profiles, rules).select(*RECORD_COLUMNS)
 

@@ -49,14 +49,17 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None, like: DataFrame | None = None) -> DataFrame:
     """Give a Python pass enough tasks.
 
     Small inputs arrive as one file with one row group, which Spark reads as one
     task; those are spread round-robin.  Large inputs already have many splits and
-    are left alone, so the wide HTML column is never shuffled at scale."""
+    are left alone, so the wide HTML column is never shuffled at scale.  ``like``
+    names the plain table scan whose splits ``df`` keeps (e.g. through a
+    broadcast semi-join); counting its splits lists files only, while counting
+    those of ``df`` itself would run the broadcast side first."""
     spark = df.sparkSession
     want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
+    if (like if like is not None else df).rdd.getNumPartitions() < want:
         return df.repartition(want)
     return df
