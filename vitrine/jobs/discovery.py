@@ -56,3 +56,13 @@ def offsite_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_rank_stats(spark: SparkSession, folder: str) -> DataFrame:
     return D.search_rank_stats(_search(spark, folder), _profiles(spark, folder))
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) -------------
+
+SEARCH_REQUESTS_SQL = """
+SELECT category, page_no::INTEGER AS page_no,
+       origin || '/s?k=' || replace(url_encode(keyword), '%20', '+') || '&page=' || CAST(page_no AS VARCHAR)
+         || CASE WHEN extra_params IS NULL THEN '' ELSE '&' || extra_params END AS url
+FROM (SELECT *, unnest(range(1, n_pages + 1)) AS page_no FROM shop_profiles WHERE keyword IS NOT NULL)
+"""
