@@ -165,7 +165,7 @@ class WordEncoder(dict):
         """The pre-tokens of each word, in the vocabulary's byte alphabet."""
         out = []
         for word in words:
-            if word.isascii():
+            if word.isascii() and word.isprintable():
                 out.append(PARTS.findall(word.lower()))
             elif not UNSETTLED.search(word) and "Σ" not in word and unicodedata.is_normalized("NFC", word):
                 out.append(["".join([BYTE_ALPHABET[b] for b in p.encode()]) for p in PARTS.findall(word.lower())])

@@ -43,9 +43,9 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share
         weighted.withColumn("below", F.sum("limit").over(by_level) - F.col("limit"))
         .withColumn("rest", F.sum("weight").over(every) - F.sum("weight").over(by_level) + F.col("weight"))
         .withColumn("level", (F.sum("source_size").over(every) * share - F.col("below")) / F.col("rest"))
-        .withColumn("final", F.min(F.when(F.col("level") * F.col("weight") <= F.col("limit"), F.col("level"))).over(every))
+        .withColumn("final", F.max("level").over(every))  # it rises as long as a source stands at its limit in earnest
     )
-    target = F.least(F.col("limit"), F.coalesce(F.col("final") * F.col("weight"), F.col("limit")))
+    target = F.least(F.col("limit"), F.col("final") * F.col("weight"))
     return levelled.select("source", "source_size", "documents", target.cast("double").alias("target"))
 
 
@@ -113,10 +113,7 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (3, 1, 2), shar
     targets = cut_lineage(source_targets(sizes, weights, share, ceiling).coalesce(1), "targets")
     rate = F.least(F.lit(ceiling), F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
     units = (
-        .join(
-            targets.withColumnRenamed("source", "name"),
-            F.col("source").eqNullSafe(F.col("name")),
-        )
+        sizes.join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
         .withColumn("rate", rate)
         .select("doc_id", "source", "size", "source_size", "target", F.floor("rate").cast("long").alias("whole"), (F.col("rate") % 1).alias("chance"))
     )
