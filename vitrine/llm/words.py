@@ -117,3 +117,20 @@ def shingle_sets(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.
     fresh = np.ones(len(values), bool)
     fresh[1:] = (values[1:] != values[:-1]) | (owners[1:] != owners[:-1])
     return values[fresh], np.searchsorted(owners[fresh], np.arange(len(counts) + 1))
+
+
+def minhash_bands(sets: np.ndarray, bounds: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    """Band keys of every set, one column per band: two sets share a key when ``rows`` of their
+    minimum hashes agree, which happens with probability (Jaccard similarity) ** rows.
+
+    ``sets`` holds sorted hashes, as :func:`shingle_sets` gives them; no set may be empty."""
+    keys = np.empty((len(bounds) - 1, bands), np.uint64)
+    if not len(keys):
+        return keys
+    factors = np.random.default_rng(4).integers(1, 2**63, (bands, rows), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    for band in range(bands):
+        key = np.full(len(keys), band + 1, np.uint64)
+        for factor in factors[band]:
+            key = mix(key * np.uint64(7) + np.minimum.reduceat(sets * factor, bounds[:-1]))
+        keys[:, band] = key
+    return keys
