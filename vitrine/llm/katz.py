@@ -26,7 +26,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import words
-from vitrine.llm.tasks import map_batches, map_groups
+from vitrine.llm.questions import ASKED, SPREAD, answer, ask, unpack
+from vitrine.llm.tasks import map_batches
 from vitrine.session import cut_lineage, ship_package
 
 #: Text in a block, in bytes.
@@ -34,7 +35,7 @@ BLOCK_BYTES = 32 << 20
 #: Ends every document, and precedes its first word.
 END = np.uint64(0x5D1E0FE2D)
 #: Counts above this are trusted as they are; those up to it are discounted by Good-Turing.
-TRUSTED = 5
+TRUSTED = SPREAD - 2
 
 
 def encode_blocks(documents: DataFrame, training: Column) -> DataFrame:
@@ -93,65 +94,6 @@ class Block:
         return words.mix(self.listed[first] * np.uint64(3) + words.mix(self.listed[second]))
 
 
-def ask(block: int, keys: np.ndarray, values: np.ndarray, parts: int) -> pa.RecordBatch:
-    """Questions for the totals of ``keys``, dealt by their upper bits over ``parts`` (a power of 2)."""
-    order = np.argsort(keys)
-    keys, values = keys[order], values[order].astype(np.float64)
-    cuts = np.searchsorted(keys, np.array([(k << 64) // parts for k in range(parts)], np.uint64))
-    cuts = np.append(cuts, len(keys))
-    spans = list(zip(cuts[:-1], cuts[1:]))
-    data = [[x[a:b].tobytes() for a, b in spans] for x in (keys, values)]
-    return pa.record_batch(
-        [pa.array([block] * parts), pa.array(range(parts), pa.int64()), pa.array(data[0], pa.binary()), pa.array(data[1], pa.binary())],
-        ["block", "part", "keys", "values"],
-    )
-
-
-ASKED = "block long, part long, keys binary, values binary"
-
-
-def answer(asked: DataFrame, name: str) -> DataFrame:
-    """Totals for every question, in its order: ``block, part, totals``, ``mine`` where the block is the one that
-    speaks for the key, and in one row of a part the number of its keys by total (``spread``) and their sum."""
-
-    def run(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("block")
-        keys = [np.frombuffer(k.as_py(), np.uint64) for k in rows.column("keys")]
-        values = np.concatenate([np.frombuffer(v.as_py(), np.float64) for v in rows.column("values")])
-        distinct, first, at = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-        totals = np.bincount(at, values, len(distinct))
-        mine = np.zeros(len(at), bool)
-        mine[first] = True
-        cuts = np.cumsum([0] + [len(k) for k in keys])
-        spread = np.bincount(np.minimum(totals, TRUSTED + 2).astype(int), minlength=TRUSTED + 3)
-        none = [None] * (len(keys) - 1)
-        given = totals[at]
-        return pa.table(
-            {
-                "block": rows.column("block"),
-                "part": rows.column("part"),
-                "totals": pa.array([given[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
-                "mine": pa.array([np.packbits(mine[a:b]).tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
-                "spread": pa.array([spread.tolist(), *none], pa.list_(pa.int64())),
-                "total": pa.array([float(totals.sum()), *none], pa.float64()),
-            }
-        )
-
-    schema = "block long, part long, totals binary, mine binary, spread array<long>, total double"
-    return cut_lineage(map_groups(asked, ["part"], run, schema), name)
-
-
-def unpack(answers: list[dict], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Put a block's answers back into the order of ``keys``: totals, and whether it speaks for the key."""
-    answers = sorted(answers, key=lambda a: a["part"])
-    totals = np.concatenate([np.frombuffer(a["totals"], np.float64) for a in answers])
-    mine = np.concatenate([np.unpackbits(np.frombuffer(a["mine"], np.uint8))[: len(a["totals"]) // 8] for a in answers])
-    order = np.argsort(keys)
-    out, owned = np.empty(len(keys)), np.empty(len(keys), bool)
-    out[order], owned[order] = totals, mine
-    return out, owned
-
-
 def discounts(spread: list[int]) -> np.ndarray:
     """Good-Turing factors for pairs seen 1 to ``TRUSTED`` times; where the counts of counts are too
     ragged for that, half a count is taken off instead."""
