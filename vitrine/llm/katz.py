@@ -16,7 +16,7 @@ whose pairs are too frequent to be discounted; the back-off weight makes each su
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,12 +26,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import words
-from vitrine.llm.questions import ASKED, SPREAD, answer, ask, unpack
-from vitrine.llm.tasks import map_batches
+from vitrine.llm.questions import ASKED, SPREAD, answer, ask, bucket_count, part_count, unpack
+from vitrine.llm.tasks import map_groups
 from vitrine.session import cut_lineage, ship_package
 
 #: Text in a block, in bytes.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 8 << 20
 #: Ends every document, and precedes its first word.
 END = np.uint64(0x5D1E0FE2D)
 #: Counts above this are trusted as they are; those up to it are discounted by Good-Turing.
@@ -106,6 +106,11 @@ def discounts(spread: list[int]) -> np.ndarray:
     return factors
 
 
+def _per_block(blocks: DataFrame, function: Callable[[dict], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """Apply ``function`` to one block after the other, so that a task holds a single one."""
+    return map_groups(blocks, ["block"], lambda rows: pa.Table.from_batches([b for row in rows.to_pylist() for b in function(row)]), schema)
+
+
 def _with_answers(blocks: DataFrame, **answers: DataFrame) -> DataFrame:
     for name, rows in answers.items():
         own = rows.groupBy("block").agg(F.collect_list(F.struct("part", "totals", "mine")).alias(name))
@@ -123,31 +128,26 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     spark = documents.sparkSession
     table = f"katz_blocks_{uuid.uuid4().hex}"
     encoded = encode_blocks(documents, training)
-    spread_over = max(1, encoded.rdd.getNumPartitions())
     # Stored by block, so that answers come to the blocks and the blocks stay.
-    encoded.write.bucketBy(spread_over, "block").option("compression", "zstd").saveAsTable(table)
+    encoded.write.bucketBy(bucket_count(documents), "block").option("compression", "zstd").saveAsTable(table)
     try:
-        return _score(spark.table(table), spark, spread_over)
+        return _score(spark.table(table), part_count(max(1, documents.rdd.getNumPartitions())))
     finally:
         spark.sql(f"DROP TABLE {table}")
 
 
-def _score(blocks: DataFrame, spark: SparkSession, size: int) -> DataFrame:
-    parts = 1 << (size - 1).bit_length()
-
-    def ask_words(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for row in batch.to_pylist():
-            block = Block(row)
-            yield ask(row["block"], block.listed, block.word_counts(), parts)
+def _score(blocks: DataFrame, parts: int) -> DataFrame:
+    def ask_words(row: dict) -> Iterator[pa.RecordBatch]:
+        block = Block(row)
+        yield ask(row["block"], block.listed, block.word_counts(), parts)
 
-    def ask_pairs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for row in batch.to_pylist():
-            block = Block(row)
-            first, second, _, counts = block.pairs()
-            yield ask(row["block"], block.pair_keys(first, second), counts, parts)
+    def ask_pairs(row: dict) -> Iterator[pa.RecordBatch]:
+        block = Block(row)
+        first, second, _, counts = block.pairs()
+        yield ask(row["block"], block.pair_keys(first, second), counts, parts)
 
-    word_totals = answer(map_batches(blocks, ask_words, ASKED), "word_totals")
-    pair_totals = answer(map_batches(blocks, ask_pairs, ASKED), "pair_totals")
+    word_totals = answer(_per_block(blocks, ask_words, ASKED), "word_totals")
+    pair_totals = answer(_per_block(blocks, ask_pairs, ASKED), "pair_totals")
     per_count = [F.sum(F.get("spread", F.lit(i))).alias(str(i)) for i in range(TRUSTED + 3)]
     total = word_totals.agg(F.sum("total").alias("tokens"), F.sum(F.aggregate(F.slice("spread", 2, TRUSTED + 2), F.lit(0).cast("long"), lambda a, b: a + b)).alias("kinds")).first()
     tokens, kinds = int(total.tokens or 0), int(total.kinds or 0)
@@ -163,45 +163,43 @@ def _score(blocks: DataFrame, spark: SparkSession, size: int) -> DataFrame:
         factor = np.where(seen <= TRUSTED, factors[np.minimum(seen, TRUSTED).astype(int)], 1.0)
         return block, first, second, at, counts, single, seen, mine, factor * seen / (counts[first] + 1)
 
-    def ask_weights(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def ask_weights(row: dict) -> Iterator[pa.RecordBatch]:
         """Each pair once in the corpus: what its first word gives to seen words, and what those have on their own."""
-        for row in batch.to_pylist():
-            block, first, second, _, _, single, seen, mine, pair = known(row)
-            own = mine & (seen > 0)
-            for name, share in (("given", pair), ("single", single[second])):
-                sums = np.bincount(first[own], share[own], len(block.listed))
-                asked = ask(row["block"], block.listed, sums, parts)
-                yield pa.RecordBatch.from_arrays([*asked.columns, pa.array([name] * len(asked))], ["block", "part", "keys", "values", "kind"])
+        block, first, second, _, _, single, seen, mine, pair = known(row)
+        own = mine & (seen > 0)
+        for name, share in (("given", pair), ("single", single[second])):
+            sums = np.bincount(first[own], share[own], len(block.listed))
+            asked = ask(row["block"], block.listed, sums, parts)
+            yield pa.RecordBatch.from_arrays([*asked.columns, pa.array([name] * len(asked))], ["block", "part", "keys", "values", "kind"])
 
     both = _with_answers(blocks, words=word_totals, pairs=pair_totals)
-    weights = cut_lineage(map_batches(both, ask_weights, ASKED + ", kind string"), "weights")
+    weights = cut_lineage(_per_block(both, ask_weights, ASKED + ", kind string"), "weights")
     given, single_mass = (answer(weights.where(F.col("kind") == k).drop("kind"), k) for k in ("given", "single"))
 
-    def score(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for row in batch.to_pylist():
-            block, first, second, at, counts, single, seen, _, pair = known(row)
-            used, _ = unpack(row["given"], block.listed)
-            freed, _ = unpack(row["single"], block.listed)
-            weight = (1 - used) / (1 - freed)
-            by_pair = np.log10(np.where(seen > 0, pair, weight[first] * single[second]))
-            starts = np.concatenate(([0], block.ends[:-1]))
-            lengths = block.ends - starts
-            sums = lambda x: np.add.reduceat(x, starts)
-            yield pa.record_batch(
-                [
-                    pa.array(block.doc_ids, mask=block.doc_ids == np.iinfo(np.int64).min),
-                    pa.array(lengths),
-                    pa.array(sums((counts[block.tokens] > 0).astype(np.int64))),
-                    pa.array(np.full(len(lengths), tokens)),
-                    pa.array(sums(np.log10(single)[block.tokens])),
-                    pa.array(sums(by_pair[at])),
-                ],
-                ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
-            )
+    def score(row: dict) -> Iterator[pa.RecordBatch]:
+        block, first, second, at, counts, single, seen, _, pair = known(row)
+        used, _ = unpack(row["given"], block.listed)
+        freed, _ = unpack(row["single"], block.listed)
+        weight = (1 - used) / (1 - freed)
+        by_pair = np.log10(np.where(seen > 0, pair, weight[first] * single[second]))
+        starts = np.concatenate(([0], block.ends[:-1]))
+        lengths = block.ends - starts
+        sums = lambda x: np.add.reduceat(x, starts)
+        yield pa.record_batch(
+            [
+                pa.array(block.doc_ids, mask=block.doc_ids == np.iinfo(np.int64).min),
+                pa.array(lengths),
+                pa.array(sums((counts[block.tokens] > 0).astype(np.int64))),
+                pa.array(np.full(len(lengths), tokens)),
+                pa.array(sums(np.log10(single)[block.tokens])),
+                pa.array(sums(by_pair[at])),
+            ],
+            ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
+        )
 
     everything = _with_answers(blocks, words=word_totals, pairs=pair_totals, given=given, single=single_mass)
     schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return cut_lineage(map_batches(everything, score, schema), "scores")
+    return cut_lineage(_per_block(everything, score, schema), "scores")
 
 
 def corpus_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,17 +24,28 @@ def ask(block: int, keys: np.ndarray, values: np.ndarray, parts: int) -> pa.Reco
     keys, values = keys[order], values[order].astype(np.float64)
     cuts = np.searchsorted(keys, np.array([(k << 64) // parts for k in range(parts)], np.uint64))
     cuts = np.append(cuts, len(keys))
-    spans = list(zip(cuts[:-1], cuts[1:]))
-    data = [[x[a:b].tobytes() for a, b in spans] for x in (keys, values)]
-    return pa.record_batch(
-        [pa.array([block] * parts), pa.array(range(parts), pa.int64()), pa.array(data[0], pa.binary()), pa.array(data[1], pa.binary())],
-        ["block", "part", "keys", "values"],
-    )
+    # Parts without a question are left out, except that every block asks something.
+    spans = [(k, a, b) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b] or [(0, 0, 0)]
+    columns = [[block] * len(spans), [k for k, _, _ in spans], *([x[a:b].tobytes() for _, a, b in spans] for x in (keys, values))]
+    kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary())
+    return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], ["block", "part", "keys", "values"])
 
 
 ASKED = "block long, part long, keys binary, values binary"
 
 
+def part_count(partitions: int) -> int:
+    """A power of 2 that keeps each part's keys within one task's memory, given the corpus's partitions."""
+    return 1 << (4 * partitions - 1).bit_length()
+
+
+def bucket_count(documents: DataFrame) -> int:
+    """Buckets for a table of blocks: as many as Spark wants of shuffle partitions at least, since with
+    fewer it would deal the blocks out again instead of bringing the answers to them."""
+    wanted = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(wanted, documents.rdd.getNumPartitions())
+
+
 def answer(asked: DataFrame, name: str) -> DataFrame:
     """Totals for every question, in its order: ``block, part, totals``, ``mine`` where the block is the one that
     speaks for the key, and in one row of a part the number of its keys by total (``spread``) and their sum."""

@@ -23,10 +23,11 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from vitrine.llm import words
 from vitrine.llm.components import components
-from vitrine.llm.questions import ASKED, answer, ask, unpack
+from vitrine.llm.questions import ASKED, answer, ask, bucket_count, part_count, unpack
 from vitrine.session import cut_lineage, ship_package
 
-BLOCK_BYTES = 32 << 20
+#: Text in a block, in bytes.
+BLOCK_BYTES = 8 << 20
 #: Words in a window (a power of 2), and consecutive places of which at least one starts a window.
 WINDOW, STEP = 32, 8
 #: Paragraphs with fewer words are left alone: headings, notices and other short lines repeat by nature.
@@ -140,7 +141,7 @@ def store_blocks(documents: DataFrame, table: str) -> None:
 
     schema = StructType([*documents.schema.fields, StructField(BLOCK, LongType()), StructField(ROW, LongType())])
     stored = documents.mapInArrow(run, schema)
-    stored.write.bucketBy(max(1, documents.rdd.getNumPartitions()), BLOCK).option("compression", "zstd").saveAsTable(table)
+    stored.write.bucketBy(bucket_count(documents), BLOCK).option("compression", "zstd").saveAsTable(table)
 
 
 def _visit(stored: DataFrame, notes: DataFrame, function: Callable[[int, pa.Table, dict], pa.Table], schema: str | StructType) -> DataFrame:
@@ -173,13 +174,13 @@ def remove_repeats(documents: DataFrame, percent: int = 80) -> DataFrame:
     table = f"text_blocks_{uuid.uuid4().hex}"
     store_blocks(documents.withColumn("text", F.col("text").cast("string")), table)
     try:
-        return cut_lineage(_removed(spark.table(table), documents.rdd.getNumPartitions(), percent), "without_repeats")
+        return cut_lineage(_removed(spark.table(table), max(1, documents.rdd.getNumPartitions()), percent), "without_repeats")
     finally:
         spark.sql(f"DROP TABLE {table}")
 
 
 def _removed(stored: DataFrame, size: int, percent: int) -> DataFrame:
-    parts, bands = 1 << max(0, size - 1).bit_length(), band_count(percent)
+    parts, bands = part_count(size), band_count(percent)
     texts = stored.select(BLOCK, ROW, "text")
 
     def ask_exact(rows: pa.Table) -> pa.Table:
