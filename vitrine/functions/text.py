@@ -73,4 +73,4 @@ def title_words(col: Column | str) -> Column:
 
 def fold_for_compare(col: Column | str) -> Column:
     """NFC, lower-case, whitespace runs collapsed to one space, trimmed."""
-    return F.trim(F.regexp_replace(F.lower(_nfc(_col(col))), r"\s+", " "))
+    return F.trim(F.regexp_replace(F.lower(_nfc(_col(col))), r"(?U)\s+", " "))

@@ -76,13 +76,28 @@ def resolve(ref: Column, base: Column) -> Column:
         F.when(ref.isNull(), F.lit(""))
         .when(ref.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), ref)
         .when(ref.startswith("//"), F.concat(scheme, F.lit(":"), ref))
-        .when(ref.startswith("/"), F.concat(origin, ref))
+        .when(ref.startswith("/"), F.concat(origin, without_dots(ref)))
         .when(ref == "", no_frag)
         .when(ref.startswith("?"), F.concat(no_query, ref))
         .when(ref.startswith("#"), F.concat(no_frag, ref))
-        .otherwise(F.concat(folder, ref))
+        .otherwise(F.concat(origin, without_dots(F.concat(F.substr(folder, F.length(origin) + 1), ref))))
     )
 
 
+def without_dots(path: Column) -> Column:
+    """An absolute path with its '.' and '..' segments carried out; a query or fragment stays as it is."""
+    plain = F.regexp_extract(path, r"^([^?#]*)", 1)
+    rest = F.substr(path, F.length(plain) + 1)
+    segments = F.split(F.regexp_replace(plain, r"/(\.{1,2})$", "/$1/"), "/", -1)
+    kept = F.aggregate(
+        segments,
+        F.array().cast("array<string>"),
+        lambda done, s: F.when(s == ".", done)
+        .when(s == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1))))
+        .otherwise(F.array_append(done, s)),
+    )
+    return F.when(plain.rlike(r"/\.{1,2}(/|$)"), F.concat(F.array_join(kept, "/"), rest)).otherwise(path)
+
+
 def host(url: Column | str) -> Column:
     return F.lower(F.regexp_extract(_col(url), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]*)", 1))

@@ -43,7 +43,7 @@ def run_catalog(spark: SparkSession, folder: str, out: str | None = None) -> Dat
 def require_fields(spark: SparkSession, folder: str) -> DataFrame:
     r = records(spark, folder).where(F.col("snapshot_id").isNotNull())
     prof = read_table(spark, folder, "shop_profiles").select("category", "required")
-    g = r.join(F.broadcast(prof), "category").withColumn("reason", first_missing_required("required"))
+    g = r.join(prof, "category").withColumn("reason", first_missing_required("required"))
     return g.select("file_id", "position", F.col("reason").isNull().alias("passed"), "reason")
 
 

@@ -13,7 +13,7 @@ from vitrine.operators.extract import extract, rules_from_table
 from vitrine.plans import captures as C
 from vitrine.plans.catalog import attach_pages as _attach
 from vitrine.session import spread
-from vitrine.sources.tables import MAX_PROFILES, bounded_broadcast, read_table
+from vitrine.sources.tables import read_table
 from vitrine.jobs.lists import ingest_url_lists
 
 
@@ -97,9 +97,7 @@ def rule_driven_extraction(spark: SparkSession, folder: str) -> DataFrame:
     built from the two configuration tables and broadcast."""
     rules = _rules(spark, folder)
     profiles = read_table(spark, folder, "shop_profiles")
-    cats = [r.category for r in profiles.select("category").limit(MAX_PROFILES + 1).collect()]
-    if len(cats) > MAX_PROFILES:
-        raise ValueError("shop_profiles is not a configuration table")
+    cats = [r.category for r in profiles.select("category").collect()]
     fields = sorted({r.field for r in rules})
     choice = []
     for cat in cats:
@@ -134,7 +132,7 @@ def rule_driven_extraction(spark: SparkSession, folder: str) -> DataFrame:
     values = ex.select("snapshot_id", F.inline(F.array(*items))).select(
         "snapshot_id", "rule_id", F.inline("vals")
     )
-    picked = entries.join(F.broadcast(chosen), "category")
+    picked = entries.join(chosen, "category")
     return picked.join(values, ["snapshot_id", "rule_id"]).select(
         "file_id", "position", "field", F.col("idx").cast("int").alias("idx"), "rule_id", "value"
     )

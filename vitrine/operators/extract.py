@@ -59,13 +59,11 @@ class Rule:
         return self
 
 
-def rules_from_table(field_rules: DataFrame, max_rules: int = 10_000) -> list[Rule]:
+def rules_from_table(field_rules: DataFrame) -> list[Rule]:
     """Read the rule table (a small configuration table) into checked rules."""
     rows = field_rules.select(
         "rule_id", "category", "field", "row_selector", "selector", "mode"
-    ).limit(max_rules + 1).collect()
-    if len(rows) > max_rules:
-        raise ValueError(f"more than {max_rules} extraction rules")
+    ).collect()
     return [
         Rule(r.rule_id, r.field, r.selector, r.mode, r.row_selector, r.category).checked()
         for r in sorted(rows, key=lambda r: r.rule_id)

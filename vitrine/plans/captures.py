@@ -6,9 +6,11 @@ the compact extracted rows rather than on the HTML."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.functions.dates import utc_day
 from vitrine.functions.prices import AMOUNT_TYPE, amount, rating_count, stars
 from vitrine.functions.text import clean_text
 from vitrine.functions.urls import product_id
@@ -158,7 +160,7 @@ def write_validated(snapshots: DataFrame, checks: DataFrame, clean_path: str, qu
 def capture_failure_rates(checks: DataFrame) -> DataFrame:
     """Daily counts of failed captures by reason and the failure share (bad_url excluded)."""
     r = F.col("reason")
-    day = F.to_date("captured_at")
+    day = utc_day("captured_at")
     failures = ("no_response", "http_error", "truncated", "no_product")
     agg = checks.groupBy(day.alias("day")).agg(
         F.count(F.lit(1)).alias("n_captures"),
@@ -226,7 +228,7 @@ def price_history(parsed: DataFrame) -> DataFrame:
     """Daily last, min and max selling price per product, under any of its URLs."""
     p = priced_captures(parsed)
     last = F.max(F.struct("captured_at", "snapshot_id", "amount"))
-    return p.groupBy("product_id", F.to_date("captured_at").alias("day")).agg(
+    return p.groupBy("product_id", utc_day("captured_at").alias("day")).agg(
         last["amount"].alias("last_amount"),
         F.min("amount").alias("min_amount"),
         F.max("amount").alias("max_amount"),
@@ -242,7 +244,7 @@ def price_change_events(parsed: DataFrame) -> DataFrame:
         keys=["product_id"],
         order=["captured_at", "snapshot_id"],
         carry=["amount"],
-        bucket=F.to_date("captured_at"),
+        bucket=utc_day("captured_at"),
     )
     changed = seq.where(F.col("prev_amount").isNotNull() & (F.col("prev_amount") != F.col("amount")))
     return changed.select(
@@ -267,7 +269,7 @@ def capture_field_changes(parsed: DataFrame) -> DataFrame:
         keys=["url"],
         order=["captured_at", "snapshot_id"],
         carry=list(RECORD_FIELDS),
-        bucket=F.to_date("captured_at"),
+        bucket=utc_day("captured_at"),
     )
     items = [
         F.struct(F.lit(f).alias("field"), (~F.col(f).eqNullSafe(F.col("prev_" + f))).alias("changed"))
@@ -294,7 +296,7 @@ def late_arrivals_report(snapshots: DataFrame) -> DataFrame:
         bucket=F.date_trunc("hour", "received_at"),
         out="out_of_order",
     )
-    return ooo.groupBy(F.to_date("captured_at").alias("day")).agg(
+    return ooo.groupBy(utc_day("captured_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_captures"),
         F.count_if(F.col("lag_s") > 3600).alias("n_late"),
         (F.max("lag_s") / 3600.0).alias("max_lag_hours"),
@@ -325,7 +327,7 @@ def html_size_quantiles(snapshots: DataFrame, accuracy: int = 10_000) -> DataFra
         .dropDuplicates(["snapshot_id"])
     )
     q = F.percentile_approx("size", [0.25, 0.5, 0.75, 0.99], accuracy)
-    return d.groupBy(F.to_date("captured_at").alias("day")).agg(
+    return d.groupBy(utc_day("captured_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n"), q.alias("q")
     ).select(
         "day",
@@ -368,10 +370,19 @@ def current_product_rows(parsed: DataFrame) -> DataFrame:
         "captured_at",
         "full_name",
         "final_price",
-        F.to_date("received_at").alias("arrival_day"),
+        utc_day("received_at").alias("arrival_day"),
     ).where(F.col("product_id").isNotNull())
 
 
+def latest_version(spark, table_path: str) -> int | None:
+    """The newest finished version of a stored table, None when there is none yet."""
+    try:
+        done = spark.read.format("binaryFile").load(f"{table_path}/version=*").select("path")
+    except AnalysisException:
+        return None
+    return done.agg(F.max(F.regexp_extract("path", r"version=(\d+)/", 1).cast("int"))).first()[0]
+
+
 def merge_current_products(spark, parsed: DataFrame, table_path: str) -> DataFrame:
     """Maintain the current-products table at ``table_path``, merged once per arrival day.
 
@@ -380,8 +391,9 @@ def merge_current_products(spark, parsed: DataFrame, table_path: str) -> DataFra
     is what readers see.  Re-running a day reproduces the same rows."""
     rows = current_product_rows(parsed)
     days = [r.arrival_day for r in rows.select("arrival_day").distinct().orderBy("arrival_day").collect()]
-    current = None
-    for i, day in enumerate(days):
+    last = latest_version(spark, table_path)
+    current = None if last is None else spark.read.parquet(f"{table_path}/version={last:05d}")
+    for i, day in enumerate(days, 0 if last is None else last + 1):
         merged = merge_current(current, rows.where(F.col("arrival_day") == F.lit(day)))
         path = f"{table_path}/version={i:05d}"
         merged.write.mode("overwrite").parquet(path)

@@ -26,13 +26,8 @@ from vitrine.operators.product import JSON_KEYS, RECORD_FIELDS, ProductRules, pa
 from vitrine.operators.quality import first_missing_required, outcome
 from vitrine.session import cut_lineage
 from vitrine.sources.snapshots import latest_usable_per_url
-from vitrine.sources.tables import MAX_PROFILES, bounded_broadcast
 from vitrine.sources.url_lists import frontier_with_files, ingest_url_lists
 
-# Largest number of distinct frontier URLs whose chosen capture ids are broadcast
-# into the page scan (8 bytes each, so at most a few tens of MB).
-MAX_BROADCAST_IDS = 2_000_000
-
 RECORD_COLUMNS = (
     "file_id",
     "position",
@@ -60,9 +55,7 @@ def file_keys(frontier: DataFrame, profiles: DataFrame) -> DataFrame:
 
     Needs ``path`` and ``category`` on the frontier; every entry gets a key, so
     rejected entries leave gaps in the written numbering."""
-    prof = bounded_broadcast(
-        profiles.select("category", "out_dir", "file_prefix"), MAX_PROFILES, "shop_profiles"
-    )
+    prof = profiles.select("category", "out_dir", "file_prefix")
     return frontier.join(prof, "category", "left").withColumn(
         "file_key", file_key_expr()
     )
@@ -83,13 +76,10 @@ def file_key_expr():
     )
 
 
-def _chosen_pages(attached: DataFrame, snapshots: DataFrame, frontier: DataFrame) -> tuple[DataFrame, bool]:
+def _chosen_pages(attached: DataFrame, snapshots: DataFrame) -> DataFrame:
     usable = snapshots.where(F.col("html").isNotNull()).select("snapshot_id", "url", "html")
-    n_urls = frontier.where(F.col("url").isNotNull()).select("url").distinct().count()
-    if n_urls <= MAX_BROADCAST_IDS:
-        ids = attached.where(F.col("snapshot_id").isNotNull()).select("snapshot_id").distinct()
-        return usable.join(F.broadcast(ids), "snapshot_id", "left_semi"), True
-    return usable, False
+    ids = attached.where(F.col("snapshot_id").isNotNull()).select("snapshot_id").distinct()
+    return usable.join(ids, "snapshot_id", "left_semi")
 
 
 def catalog_records(
@@ -103,18 +93,14 @@ def catalog_records(
     Columns: see :data:`RECORD_COLUMNS`, plus ``captured_at`` and the
     ``*_broken`` flags, ``review_rows`` and ``review_dates`` for reports."""
     attached = attach_pages(frontier, snapshots)
-    pages, _ = _chosen_pages(attached, snapshots, frontier)
+    pages = _chosen_pages(attached, snapshots)
     parsed = (
         parse_product_pages(pages, rules, partitions_like=snapshots)
         # Re-delivered copies parse to identical rows; keep one per capture.
         .dropDuplicates(["snapshot_id"])
         .drop("url")
     )
-    prof = bounded_broadcast(
-        profiles.select("category", "required", "out_dir", "file_prefix"),
-        MAX_PROFILES,
-        "shop_profiles",
-    )
+    prof = profiles.select("category", "required", "out_dir", "file_prefix")
     rec = attached.join(parsed, "snapshot_id", "left").join(prof, "category", "left")
     captured = F.col("snapshot_id").isNotNull()
     status, reason = outcome(captured, first_missing_required("required"))
@@ -195,6 +181,8 @@ def write_products(records: DataFrame, path: str, fmt: str = "json") -> None:
 
     JSON lines omit NULL fields and keep '' and []; the same call writes Parquet."""
     accepted = records.where(F.col("status") == "ok")
+    written = accepted.select("category").distinct()
+    emptied = records.select("category").where("category is not null").distinct().join(written, "category", "left_anti")
     out = accepted.select(*json_record_columns(accepted), "category")
     (
         out.write.mode("overwrite")
@@ -204,6 +192,10 @@ def write_products(records: DataFrame, path: str, fmt: str = "json") -> None:
         .format(fmt)
         .save(path)
     )
+    # A category with no accepted record left gets an empty folder in place of its old records.
+    nothing = accepted.select(*json_record_columns(accepted)).limit(0)
+    for row in emptied.collect():
+        nothing.write.mode("overwrite").format(fmt).save(f"{path}/category={row.category}")
 
 
 def read_written_keys(spark, path: str) -> DataFrame:

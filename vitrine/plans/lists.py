@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.functions.dates import utc_day
 from vitrine.functions.urls import product_id, split_product_url
 from vitrine.operators.sequence import previous_in_sequence
 from vitrine.sources.url_lists import list_files
@@ -102,7 +103,7 @@ def frontier_diff(frontier: DataFrame, url_list_files: DataFrame, profiles: Data
         keys=["category"],
         order=["written_at", "file_id"],
         carry=[],
-        bucket=F.to_date("written_at"),
+        bucket=utc_day("written_at"),
     ).where(F.col("prev_file_id").isNotNull())
     pairs = seq.select("category", "file_id", F.col("prev_file_id").alias("previous_file_id"))
     prods = with_ids(frontier).where(F.col("product_id").isNotNull()).select("file_id", "product_id").distinct()
@@ -152,8 +153,8 @@ def approx_distinct_products(frontier: DataFrame, url_list_files: DataFrame, pro
     sketches, exact in their small-cardinality list mode) and the exact entry count."""
     files = list_files(url_list_files, profiles).where("valid").select("file_id", "written_at")
     f = with_ids(frontier).where(F.col("product_id").isNotNull()).join(files, "file_id")
-    agg = f.groupBy("category", F.trunc(F.to_date("written_at"), "month").alias("month")).agg(
-        F.hll_sketch_agg("product_id", 12).alias("sk"),
+    agg = f.groupBy("category", F.trunc(utc_day("written_at"), "month").alias("month")).agg(
+        F.hll_sketch_agg("product_id", 15).alias("sk"),
         F.count(F.lit(1)).alias("n_entries"),
     )
     return agg.select(

@@ -256,7 +256,7 @@ def identity_edges(parsed: DataFrame, threshold: float = 0.8) -> DataFrame:
     return by_image.unionByName(by_title).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` (the smallest node of its component) for every node on an edge.
 
     Rounds of the large-star / small-star operations: each round is two
@@ -269,7 +269,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.col("u") != F.col("v")
     ).distinct()
     e = cut_lineage(e)
-    for _ in range(max_rounds):
+    while True:
         both = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
         # large star: link every larger neighbour of u to the smallest node of u's neighbourhood
         m = both.groupBy("u").agg(F.min("v").alias("m"))
@@ -299,8 +299,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         e = e2
         if changed == 0:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     # At the fixed point every edge joins a node to its component's smallest node.
     labels = e.groupBy("v").agg(F.min("u").alias("component")).select(F.col("v").alias("node"), "component")
     roots = labels.select(F.col("component").alias("node"), "component").distinct()

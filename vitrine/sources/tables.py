@@ -1,9 +1,10 @@
-"""Reading the catalog's input tables and guarding broadcasts of configuration tables."""
+"""Reading the catalog's input tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from vitrine.session import ship_package
 
 # Input tables of a catalog run, each stored as <folder>/<name>.parquet.
 TABLES = (
@@ -18,6 +19,7 @@ TABLES = (
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    ship_package(spark)  # jobs run some of its functions in tasks
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
@@ -32,17 +34,3 @@ class Tables:
         if name not in TABLES:
             raise AttributeError(name)
         return read_table(self.spark, self.folder, name)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int, what: str) -> DataFrame:
-    """Broadcast a configuration table after checking that it is as small as promised.
-
-    The check runs a ``limit`` count, so it reads at most ``max_rows + 1`` rows."""
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; it is not a configuration table")
-    return F.broadcast(df)
-
-
-# Size bound of the per-category profile table (one row per product category).
-MAX_PROFILES = 10_000

@@ -10,16 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.sources.tables import MAX_PROFILES, bounded_broadcast
 
 VALID_LIST_SCHEMAS = ("ARRAY<STRING>", "ARRAY<VOID>")
 
 
 def _files(url_list_files: DataFrame, profiles: DataFrame) -> DataFrame:
     """One row per file_id with its parsed body, category and validity."""
-    prof = bounded_broadcast(
-        profiles.select(F.col("list_name"), F.col("category")), MAX_PROFILES, "shop_profiles"
-    )
+    prof = profiles.select(F.col("list_name"), F.col("category"))
     files = (
         url_list_files.select("file_id", "path", "body", "written_at")
         # Re-delivered rows repeat the whole file; copies are identical.
@@ -116,7 +113,7 @@ def write_url_lists(frontier: DataFrame, profiles: DataFrame, path: str) -> Data
     layout; each list's single part file is then renamed to its profile's list
     name, so the files can be uploaded as list files again."""
     bodies = list_bodies(frontier)
-    prof = bounded_broadcast(profiles.select("category", "list_name"), MAX_PROFILES, "shop_profiles")
+    prof = profiles.select("category", "list_name")
     out = bodies.join(prof, "category")
     # One text row per list; partitioning by category and file gives one file per list.
     (
