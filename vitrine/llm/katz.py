@@ -31,7 +31,7 @@ from vitrine.llm.tasks import map_groups
 from vitrine.session import cut_lineage, ship_package
 
 #: Text in a block, in bytes.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Ends every document, and precedes its first word.
 END = np.uint64(0x5D1E0FE2D)
 #: Counts above this are trusted as they are; those up to it are discounted by Good-Turing.

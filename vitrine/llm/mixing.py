@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from vitrine.llm.tasks import map_groups
+from vitrine.llm.tasks import map_groups, packed
 from vitrine.session import cut_lineage
 
 #: Documents that one task balances at a time.
@@ -164,7 +164,7 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
     """The documents that the mix takes, each as often as it does."""
     copies = mix_sources(documents).where("copies > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("copies"))
     return (
-        documents.join(copies, F.col("doc_id") == F.col("taken_id"))
+        packed(documents, "doc_id").join(copies, F.col("doc_id") == F.col("taken_id"))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-        .select(*[documents[c] for c in documents.columns])
+        .select("document.*")
     )

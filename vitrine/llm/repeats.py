@@ -24,6 +24,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from vitrine.llm import words
 from vitrine.llm.components import components
 from vitrine.llm.questions import ASKED, answer, ask, bucket_count, part_count, unpack
+from vitrine.llm.tasks import packed
 from vitrine.session import cut_lineage, ship_package
 
 #: Text in a block, in bytes.
@@ -76,6 +77,10 @@ class Passages:
         self.keys = np.concatenate((rolled[first], words.mix(sums[long] + lengths[long].astype(np.uint64))))
         self.paragraph = np.arange(len(self.keys)) >= len(first)
 
+    def places(self, block: int) -> np.ndarray:
+        """Numbers of the paragraphs in the order of the corpus; windows come out below their block's."""
+        return (block << 23) + np.arange(len(self.keys)) - int((~self.paragraph).sum())
+
     def distinct(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         return np.unique(self.keys, return_index=True, return_inverse=True, return_counts=True)
 
@@ -88,13 +93,13 @@ class Passages:
         return (totals[at] > 1) & ~stays
 
     def bands(self, answers: list[dict], bands: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Keys, band keys and shingles (with bounds) of the paragraphs that stay after exact removal."""
+        """Indexes, band keys and shingles (with bounds) of the paragraphs that stay after exact removal."""
         kept = np.flatnonzero(self.paragraph & ~self.repeated(answers))
         lengths = self.last[kept] - self.first[kept]
         bounds = np.concatenate(([0], np.cumsum(lengths)))
         inside = np.repeat(self.first[kept] - bounds[:-1], lengths) + np.arange(bounds[-1])
         sets, bounds = words.shingle_sets(self.hashes[inside], bounds, SHINGLE)
-        return self.keys[kept], words.minhash_bands(sets, bounds, bands, ROWS), sets, bounds
+        return kept, words.minhash_bands(sets, bounds, bands, ROWS), sets, bounds
 
     def without(self, removed: np.ndarray) -> tuple[list[str], np.ndarray]:
         """The texts without the given ranges, and the number of words that went."""
@@ -126,7 +131,7 @@ def store_blocks(documents: DataFrame, table: str) -> None:
     names = [*documents.columns, BLOCK, ROW]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, row, size = TaskContext.get().partitionId() << 32, 0, 0
+        block, row, size = TaskContext.get().partitionId() << 20, 0, 0
         for batch in batches:
             at = 0
             while at < len(batch):
@@ -199,7 +204,8 @@ def _removed(stored: DataFrame, size: int, percent: int) -> DataFrame:
 
     def meet(block: int, rows: pa.Table, note: dict) -> pa.Table:
         """Paragraphs that share a band, once per band, the first in the corpus as its hub."""
-        keys, banded, sets, bounds = Passages(_texts(rows)).bands(note["answers"], bands)
+        passages = Passages(_texts(rows))
+        kept, banded, sets, bounds = passages.bands(note["answers"], bands)
         distinct, first, at = np.unique(banded, return_index=True, return_inverse=True)
         totals, mine = unpack(note["bands"], distinct)
         hub = np.zeros(banded.size, bool)
@@ -210,7 +216,7 @@ def _removed(stored: DataFrame, size: int, percent: int) -> DataFrame:
             {
                 "block": pa.array(np.full(len(chosen), block)),
                 "band": pa.array(banded.ravel()[chosen].view(np.int64)),
-                "paragraph": pa.array(keys[owner].view(np.int64)),
+                "paragraph": pa.array(passages.places(block)[kept[owner]]),
                 "hub": pa.array(hub[chosen]),
                 "shingles": pa.array([sets[bounds[k] : bounds[k + 1]].view(np.int64) for k in owner], pa.list_(pa.int64())),
             }
@@ -222,6 +228,7 @@ def _removed(stored: DataFrame, size: int, percent: int) -> DataFrame:
     pairs = met.where("not hub").join(hubs, "band").where("paragraph != hub_paragraph")
     common = F.size(F.array_intersect("shingles", "hub_shingles"))
     alike = 100 * common >= percent * (F.size("shingles") + F.size("hub_shingles") - common)
+    # A group's smallest number is its first paragraph, which also keeps its windows: what stays, stays whole.
     groups = components(pairs.where(alike).select(F.col("paragraph").alias("a"), F.col("hub_paragraph").alias("b")))
     lost = groups.where("node != component").select(F.col("node").alias("paragraph"))
     places = met.select("block", "paragraph").distinct().join(lost, "paragraph").groupBy("block").agg(F.collect_list("paragraph").alias("lost"))
@@ -229,8 +236,8 @@ def _removed(stored: DataFrame, size: int, percent: int) -> DataFrame:
 
     def finish(block: int, rows: pa.Table, note: dict) -> pa.Table:
         passages = Passages(_texts(rows))
-        lost = np.array(note["lost"] or [], np.int64).view(np.uint64)
-        texts, counts = passages.without(passages.repeated(note["answers"]) | (passages.paragraph & np.isin(passages.keys, lost)))
+        lost = np.array(note["lost"] or [], np.int64)
+        texts, counts = passages.without(passages.repeated(note["answers"]) | (passages.paragraph & np.isin(passages.places(block), lost)))
         missing = rows.column("text").is_null().to_numpy()
         rows = rows.drop([BLOCK, ROW])
         rows = rows.set_column(rows.column_names.index("text"), "text", pa.array(texts, pa.string(), mask=missing))
@@ -247,5 +254,5 @@ def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_repeats(documents: DataFrame) -> DataFrame:
     """``documents`` without repeated passages, and without those documents that held nothing else."""
-    left = remove_repeats(documents).where("removed_words = 0 or length(trim(text)) > 0")
-    return left.select(*[F.col(f"`{c}`") for c in documents.columns])
+    left = remove_repeats(packed(documents, "text")).where("removed_words = 0 or length(trim(text)) > 0")
+    return left.select(F.col("document").withField("text", F.col("text")).alias("document")).select("document.*")

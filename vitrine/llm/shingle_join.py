@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm import words
 from vitrine.llm.components import components
-from vitrine.llm.tasks import map_batches, map_groups
+from vitrine.llm.tasks import map_batches, map_groups, packed
 from vitrine.session import cut_lineage
 
 #: Minimum hashes in a band.
@@ -176,4 +176,4 @@ def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
 def one_of_each(documents: DataFrame) -> DataFrame:
     """``documents`` with one document of each group of similar ones, the smallest id; all columns stay."""
     others = cut_lineage(similar_documents(documents).where("component_id != doc_id").select(F.col("doc_id").alias("other_id")).distinct(), "others")
-    return documents.join(others, F.col("doc_id") == F.col("other_id"), "left_anti")
+    return packed(documents, "doc_id").join(others, F.col("doc_id") == F.col("other_id"), "left_anti").select("document.*")

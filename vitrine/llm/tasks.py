@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vitrine.session import ship_package
 
@@ -25,3 +26,10 @@ def map_groups(df: DataFrame, keys: list[str], function: Callable[[pa.Table], pa
     """Apply ``function`` to all rows of each group; callers keep every group bounded."""
     ship_package(df.sparkSession)
     return df.groupBy(*keys).applyInArrow(function, schema)
+
+
+def packed(documents: DataFrame, *needed: str) -> DataFrame:
+    """All columns as the struct ``document``, beside the ``needed`` ones, so that no name can clash
+    with those that a plan adds; ``select("document.*")`` gives the columns back."""
+    whole = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document")
+    return documents.select(whole, *needed)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm.tasks import map_batches
+from vitrine.llm.tasks import map_batches, packed
 from vitrine.session import cut_lineage
 
 #: Labelled documents from which the lexicon and the score's scale are fitted, at most.
@@ -224,7 +224,5 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``documents`` without the rows that the model calls toxic; all columns stay."""
     model = fit(documents, labels.where(~held_out()))
-    kept = documents.columns
-    return _scored(_matched(documents.withColumn("_text", F.col("text")), model.weights), model).where("score < 0.5").select(
-        *[F.col("_text").alias("text") if c == "text" else F.col(f"`{c}`") for c in kept]
-    )
+    matched = _matched(packed(documents, "text"), model.weights)
+    return _scored(matched, model).where("score < 0.5").select("document.*")
