@@ -167,20 +167,16 @@ def _score(blocks: DataFrame, parts: int) -> DataFrame:
         """Each pair once in the corpus: what its first word gives to seen words, and what those have on their own."""
         block, first, second, _, _, single, seen, mine, pair = known(row)
         own = mine & (seen > 0)
-        for name, share in (("given", pair), ("single", single[second])):
-            sums = np.bincount(first[own], share[own], len(block.listed))
-            asked = ask(row["block"], block.listed, sums, parts)
-            yield pa.RecordBatch.from_arrays([*asked.columns, pa.array([name] * len(asked))], ["block", "part", "keys", "values", "kind"])
+        sums = [np.bincount(first[own], share[own], len(block.listed)) for share in (pair, single[second])]
+        yield ask(row["block"], block.listed, np.stack(sums, 1), parts)
 
     both = _with_answers(blocks, words=word_totals, pairs=pair_totals)
-    weights = cut_lineage(_per_block(both, ask_weights, ASKED + ", kind string"), "weights")
-    given, single_mass = (answer(weights.where(F.col("kind") == k).drop("kind"), k) for k in ("given", "single"))
+    given = answer(_per_block(both, ask_weights, ASKED), "given")
 
     def score(row: dict) -> Iterator[pa.RecordBatch]:
         block, first, second, at, counts, single, seen, _, pair = known(row)
-        used, _ = unpack(row["given"], block.listed)
-        freed, _ = unpack(row["single"], block.listed)
-        weight = (1 - used) / (1 - freed)
+        sums_of_seen, _ = unpack(row["given"], block.listed)
+        weight = (1 - sums_of_seen[:, 0]) / (1 - sums_of_seen[:, 1])
         by_pair = np.log10(np.where(seen > 0, pair, weight[first] * single[second]))
         starts = np.concatenate(([0], block.ends[:-1]))
         lengths = block.ends - starts
@@ -197,7 +193,7 @@ def _score(blocks: DataFrame, parts: int) -> DataFrame:
             ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
         )
 
-    everything = _with_answers(blocks, words=word_totals, pairs=pair_totals, given=given, single=single_mass)
+    everything = _with_answers(blocks, words=word_totals, pairs=pair_totals, given=given)
     schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return cut_lineage(_per_block(everything, score, schema), "scores")
 
