@@ -6,13 +6,10 @@ Plan, for all categories in one run:
    quarantined);
 2. the latest usable capture of each exact URL, as a grouped max over narrow
    columns (map-side combined, so a hot URL costs one row per task);
-3. only the chosen captures are parsed: their ids are bounded by the number of
-   distinct frontier URLs, which is checked before they are broadcast into a
-   semi-join in front of the Python pass; beyond the bound every usable capture
-   is parsed and the compact records are joined instead, so HTML is never
-   shuffled;
+3. only the chosen captures are parsed: their ids semi-join the page scan in front
+   of the Python pass;
 4. gate, outcome and output file key as native expressions against the
-   broadcast profile table.
+   profile table.
 
 Entries are independent: an error at one position never stops the rest.
 """
