@@ -45,6 +45,15 @@ def _encoder(vocabulary: str) -> "WordEncoder":
     return WordEncoder(vocabulary)
 
 
+@lru_cache(maxsize=2)
+def _entries(vocabulary: str) -> list[str]:
+    """The text of every id; decoding needs nothing else of a vocabulary."""
+    definition = json.loads(vocabulary)
+    names = {i: text for text, i in definition["model"]["vocab"].items()}
+    names |= {token["id"]: token["content"] for token in definition["added_tokens"]}
+    return [names.get(i, "") for i in range(max(names) + 1)]
+
+
 class WordEncoder(dict):
     """Encodings of whitespace-delimited words, as little-endian 32-bit ids.
 
@@ -233,14 +242,11 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
     each id's vocabulary entry, parted by spaces.  Null ids give a null text, no ids an empty one."""
 
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        known = _encoder(vocabulary)
-        if not hasattr(known, "entries"):
-            names = {i: t for t, i in known.ids.items()} | {int.from_bytes(b, "little"): t for t, b in known.special.items()}
-            known.entries = [names.get(i, "") for i in range(max(names) + 1)]
+        entries = _entries(vocabulary)
         for start in range(0, len(batch), 200):
             part = batch.slice(start, 200)
             texts = [
-                None if ids is None else " ".join(map(known.entries.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+                None if ids is None else " ".join(map(entries.__getitem__, np.frombuffer(ids, "<u4").tolist()))
                 for ids in part.column("ids").to_pylist()
             ]
             yield pa.record_batch([part.column("doc_id"), part.column("ids"), pa.array(texts, pa.string())], ["doc_id", "ids", "decoded"])

@@ -254,5 +254,7 @@ def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_repeats(documents: DataFrame) -> DataFrame:
     """``documents`` without repeated passages, and without those documents that held nothing else."""
-    left = remove_repeats(packed(documents, "text")).where("removed_words = 0 or length(trim(text)) > 0")
+    # The text travels once, outside its document.
+    apart = packed(documents, "text").withColumn("document", F.col("document").withField("text", F.lit(None).cast("string")))
+    left = remove_repeats(apart).where("removed_words = 0 or length(trim(text)) > 0")
     return left.select(F.col("document").withField("text", F.col("text")).alias("document")).select("document.*")

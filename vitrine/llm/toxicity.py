@@ -143,14 +143,17 @@ def _automaton(weights: dict[str, float]):
 
 
 def _matched(documents: DataFrame, weights: dict[str, float]) -> DataFrame:
-    """``documents`` without its text, with the weight of all matches and the number of characters."""
+    """``documents`` without its text, with the weight of all matches and the number of characters.
+
+    Packed documents, which hold their text inside ``document``, stay whole."""
     kept = [f for f in documents.schema.fields if f.name != "text"]
+    whole = "text" not in documents.columns
 
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         automaton = _automaton(weights)
         sums, sizes = [], []
-        for text in batch.column("text").to_pylist():
-            folded = fold(text or "")
+        for text in batch.column("document").field("text") if whole else batch.column("text"):
+            folded = fold(text.as_py() or "")
             sums.append(max(0.0, sum(weights[e] for _, e in automaton.iter(folded))) if weights else 0.0)
             sizes.append(len(folded))
         columns = [batch.column(f.name) for f in kept]
@@ -224,5 +227,5 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``documents`` without the rows that the model calls toxic; all columns stay."""
     model = fit(documents, labels.where(~held_out()))
-    matched = _matched(packed(documents, "text"), model.weights)
+    matched = _matched(packed(documents), model.weights)
     return _scored(matched, model).where("score < 0.5").select("document.*")
