@@ -54,6 +54,11 @@ def _entries(vocabulary: str) -> list[str]:
     return [names.get(i, "") for i in range(max(names) + 1)]
 
 
+def _forget() -> None:
+    _encoder.cache_clear()
+    _entries.cache_clear()
+
+
 class WordEncoder(dict):
     """Encodings of whitespace-delimited words, as little-endian 32-bit ids.
 
@@ -219,7 +224,7 @@ def encode(documents: DataFrame, vocabulary: str) -> DataFrame:
     rows and null doc_ids each give their own row."""
 
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        known = _encoder(vocabulary)
+        known = _encoder(vocabulary)  # built once a task
         for start in range(0, len(batch), 500):
             rows = []
             for text in batch.column("text").slice(start, 500).to_pylist():
@@ -234,7 +239,8 @@ def encode(documents: DataFrame, vocabulary: str) -> DataFrame:
             ]
             yield pa.record_batch([batch.column("doc_id").slice(start, 500), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
-    return map_batches(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), run, "doc_id long, ids binary")
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return map_batches(texts, run, "doc_id long, ids binary", _forget)
 
 
 def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
@@ -251,7 +257,7 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
             ]
             yield pa.record_batch([part.column("doc_id"), part.column("ids"), pa.array(texts, pa.string())], ["doc_id", "ids", "decoded"])
 
-    return map_batches(encoded.select("doc_id", "ids"), run, "doc_id long, ids binary, decoded string")
+    return map_batches(encoded.select("doc_id", "ids"), run, "doc_id long, ids binary, decoded string", _forget)
 
 
 def encoded_documents(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -11,13 +12,28 @@ from pyspark.sql import functions as F
 from vitrine.session import ship_package
 
 
-def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """Apply ``function`` to every Arrow batch of ``df``; it yields the batches of the result."""
+def map_batches(
+    df: DataFrame,
+    function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]],
+    schema: str,
+    forget: Callable[[], None] | None = None,
+) -> DataFrame:
+    """Apply ``function`` to every Arrow batch of ``df``; it yields the batches of the result.
+
+    Spark keeps Python workers for later tasks, so each task gives its memory back at its end;
+    ``forget`` drops what ``function`` remembered between batches."""
     ship_package(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from function(batch)
+        try:
+            for batch in batches:
+                yield from function(batch)
+        finally:
+            batch = None
+            if forget:
+                forget()
+            gc.collect()
+            pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 
