@@ -41,6 +41,9 @@ def test_ingest_keeps_order_nulls_and_repeats(spark):
         (5, "lists/run=5/mobile_urls.json", '["x", 3]'),  # not all strings
         (6, "lists/run=6/mobile_urls.json", "[]"),
         (7, "lists/run=7/mobile_urls.json", '{"a": 1}'),
+        (8, "lists/run=8/mobile_urls.json", '["a"] x'),  # text after the array
+        (9, "lists/run=9/mobile_urls.json", '["a"], ["b"]'),
+        (10, "lists/run=10/mobile_urls.json", '["a"]] x'),
     ]
     frontier, quarantine = ingest_url_lists(files(spark, rows), profiles(spark))
     assert frontier_rows(frontier) == [
@@ -49,6 +52,7 @@ def test_ingest_keeps_order_nulls_and_repeats(spark):
     ]
     assert sorted((r.file_id, r.reason) for r in quarantine.collect()) == [
         (3, "unknown_list"), (4, "bad_json"), (5, "bad_json"), (7, "bad_json"),
+        (8, "bad_json"), (9, "bad_json"), (10, "bad_json"),
     ]
 
 

@@ -9,6 +9,7 @@ from vitrine.plans import captures as C
 from vitrine.plans import lists as L
 from vitrine.plans.catalog import attach_pages as _attach
 from vitrine.session import work_path
+from vitrine.sources.snapshots import capture_index as _index
 from vitrine.sources.snapshots import latest_capture_per_url as _latest
 from vitrine.sources.tables import read_table
 from vitrine.jobs.lists import FRONTIER_CTE, frontier, ingest_url_lists
@@ -34,6 +35,13 @@ def latest_capture_per_url(spark: SparkSession, folder: str) -> DataFrame:
     return _latest(snapshots(spark, folder).select("url", "snapshot_id", "captured_at", "html"))
 
 
+def capture_index(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the narrow index of all captures as a table of its own, and return it."""
+    out = out or work_path(spark, "capture_index")
+    _index(snapshots(spark, folder)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def attach_pages(spark: SparkSession, folder: str) -> DataFrame:
     a = _attach(ingest_url_lists(spark, folder), snapshots(spark, folder))
     return a.select("file_id", "position", "url", "snapshot_id", "captured_at")
@@ -46,16 +54,17 @@ def validate_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def validate_and_store(spark: SparkSession, folder: str, out: str) -> DataFrame:
+def validate_and_store(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write usable captures (one per snapshot_id) to ``out/clean`` and the others,
     with their reason, to ``out/quarantine``; return the checks."""
+    out = out or work_path(spark, "validated")
     snaps = snapshots(spark, folder)
     origin = shop_origin(read_table(spark, folder, "shop_profiles"))
     checks = C.validate_snapshots(snaps, origin)
     checks.write.mode("overwrite").parquet(f"{out}/checks")
     stored = spark.read.parquet(f"{out}/checks")
     C.write_validated(snaps, stored, f"{out}/clean", f"{out}/quarantine")
-    return stored
+    return stored.select("snapshot_id", "url", "usable", "reason", "copies")
 
 
 def capture_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,16 +114,22 @@ def recapture_queue(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def write_recapture_queue(spark: SparkSession, folder: str, out: str | None = None) -> str:
-    """Write the recapture queue as a Parquet table for the capture service; returns its path."""
+def write_recapture_queue(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the recapture queue as a Parquet table for the capture service, and return it."""
     out = out or work_path(spark, "recapture_queue")
     recapture_queue(spark, folder).write.mode("overwrite").parquet(out)
-    return out
+    return spark.read.parquet(out)
 
 
 # -- reference SQL (DuckDB, tables registered as views under their names) -------------
 
 
+CAPTURE_INDEX_SQL = """
+SELECT DISTINCT snapshot_id, url, captured_at, received_at, http_status, html IS NOT NULL AS has_html,
+       strlen(html)::BIGINT AS html_bytes, sha256(html) AS html_sha256
+FROM product_snapshots
+"""
+
 LATEST_CAPTURE_PER_URL_SQL = """
 WITH d AS (SELECT DISTINCT snapshot_id, url, captured_at, html IS NOT NULL AS has_html FROM product_snapshots),
 n AS (SELECT url, count(DISTINCT snapshot_id)::BIGINT AS n_captures FROM d GROUP BY url),

@@ -51,15 +51,17 @@ def split_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return K.outcome_sides(records(spark, folder))
 
 
-def store_outcomes(spark: SparkSession, folder: str, out: str) -> None:
-    """Compute the records once and write accepted ones to ``out/accepted`` and the
-    others, with status and reason, to ``out/quarantine``."""
+def store_outcomes(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Compute the records once, write accepted ones to ``out/accepted`` and the others, with
+    status and reason, to ``out/quarantine``, and return the side of every entry."""
+    out = out or work_path(spark, "outcomes")
     rec = cut_lineage(records(spark, folder).select(*K.RECORD_COLUMNS))
     accepted, quarantine = K.split_outcomes(rec)
     accepted.write.mode("overwrite").parquet(f"{out}/accepted")
     quarantine.select(
         "file_id", "position", "category", "url", "snapshot_id", "file_key", "status", "reason"
     ).write.mode("overwrite").parquet(f"{out}/quarantine")
+    return K.outcome_sides(rec)
 
 
 def run_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,6 +93,10 @@ def cheapest_per_category(spark: SparkSession, folder: str) -> DataFrame:
     return P.cheapest_per_category(records(spark, folder))
 
 
+def best_buys(spark: SparkSession, folder: str) -> DataFrame:
+    return P.best_buys(records(spark, folder))
+
+
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return P.approx_price_quantiles(records(spark, folder))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.plans import discovery as D
-from vitrine.session import work_path
+from vitrine.session import cut_lineage, work_path
 from vitrine.sources.tables import read_table
 from vitrine.jobs.captures import shop_host, shop_origin
 
@@ -42,11 +42,12 @@ def discover_products(spark: SparkSession, folder: str) -> DataFrame:
     return D.discover_products(_search(spark, folder), _profiles(spark, folder))
 
 
-def discover_and_write(spark: SparkSession, folder: str, out: str | None = None) -> str:
-    """Discover every category's list and write it as one JSON array per category."""
+def discover_and_write(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Discover every category's list, write it as one JSON array per category, and return the entries."""
     out = out or work_path(spark, "discovered_lists")
-    D.write_discovered_lists(discover_products(spark, folder), _profiles(spark, folder), out)
-    return out
+    found = cut_lineage(discover_products(spark, folder), "discovered")
+    D.write_discovered_lists(found, _profiles(spark, folder), out)
+    return found
 
 
 def offsite_links(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,9 +29,10 @@ def ingest_url_lists(spark: SparkSession, folder: str) -> DataFrame:
     return f
 
 
-def ingest_and_store(spark: SparkSession, folder: str, out: str) -> DataFrame:
+def ingest_and_store(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Ingest the lists and write ``out/frontier`` and ``out/lists_quarantine``
     (``file_id, path, reason``: bad_json or unknown_list).  Returns the stored frontier."""
+    out = out or work_path(spark, "ingested_lists")
     f, bad = _ingest(read_table(spark, folder, "url_list_files"), read_table(spark, folder, "shop_profiles"))
     bad.write.mode("overwrite").parquet(f"{out}/lists_quarantine")
     f.write.mode("overwrite").parquet(f"{out}/frontier")

@@ -7,7 +7,7 @@ the compact extracted rows rather than on the HTML."""
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.dates import utc_day
@@ -18,7 +18,7 @@ from vitrine.operators.extract import EXISTS, Rule, extract
 from vitrine.operators.product import RECORD_FIELDS, ProductRules, parse_product_pages
 from vitrine.operators.sequence import previous_in_sequence, running_max_exceeds
 from vitrine.session import spread
-from vitrine.sources.snapshots import latest_key, snapshot_checks
+from vitrine.sources.snapshots import snapshot_checks
 
 
 def parsed_captures(snapshots: DataFrame, rules: ProductRules | None = None) -> DataFrame:
@@ -145,13 +145,10 @@ def validate_snapshots(snapshots: DataFrame, origin: str, rules: ProductRules |
 def write_validated(snapshots: DataFrame, checks: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Usable captures, one per snapshot_id, to ``clean_path``; the rest, with reasons,
     to ``quarantine_path``."""
-    usable = checks.where("usable").select("snapshot_id")
-    (
-        snapshots.dropDuplicates(["snapshot_id"])
-        .join(usable, "snapshot_id", "left_semi")
-        .write.mode("overwrite")
-        .parquet(clean_path)
-    )
+    usable = snapshots.join(checks.where("usable").select("snapshot_id", "copies"), "snapshot_id")
+    # Only captures that were delivered again need their copies removed.
+    repeated = usable.where("copies > 1").dropDuplicates(["snapshot_id"])
+    usable.where("copies = 1").unionByName(repeated).drop("copies").write.mode("overwrite").parquet(clean_path)
     checks.where(~F.col("usable")).select("snapshot_id", "url", "reason", "copies").write.mode(
         "overwrite"
     ).parquet(quarantine_path)
@@ -409,10 +406,11 @@ def merged_current_products(parsed: DataFrame) -> DataFrame:
     return merge_current(None, current_product_rows(parsed))
 
 
-def latest_per_product(parsed: DataFrame) -> DataFrame:
-    """Per product id, its latest usable capture's row (all parsed columns)."""
-    p = parsed.withColumn("product_id", product_id("url")).where(F.col("product_id").isNotNull())
-    k = p.groupBy("product_id").agg(F.max(latest_key()).alias("k")).select(
-        "product_id", F.col("k.s").alias("snapshot_id")
-    )
-    return p.join(k, ["product_id", "snapshot_id"], "left_semi")
+def latest_per_product(parsed: DataFrame, *fields: Column) -> DataFrame:
+    """``product_id, captured_at, snapshot_id`` and ``fields`` of each product's latest usable capture.
+
+    The fields ride along in the grouped maximum, so the pages are parsed once."""
+    p = parsed.select(product_id("url").alias("product_id"), "captured_at", "snapshot_id", *fields)
+    names = [c for c in p.columns if c != "product_id"]
+    latest = p.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.max(F.struct(*names)).alias("k"))
+    return latest.select("product_id", "k.*")

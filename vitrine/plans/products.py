@@ -36,27 +36,21 @@ def _detail_is(key: str):
     return lambda d: d["detail"] == F.lit(key)
 
 
+def _specs() -> list:
+    """The first value of each chosen specification."""
+    return [F.get(F.filter("technical_details", _detail_is(key)), 0)["value"].alias(name) for name, key in SPEC_COLUMNS]
+
+
 def spec_pivot(parsed: DataFrame) -> DataFrame:
     """Chosen specifications per product from its latest usable capture."""
-    latest = latest_per_product(parsed)
-    cols = []
-    for name, key in SPEC_COLUMNS:
-        hit = F.filter("technical_details", _detail_is(key))
-        cols.append(F.get(hit, 0)["value"].alias(name))
-    return latest.select("product_id", "snapshot_id", *cols)
+    return latest_per_product(parsed, *_specs()).drop("captured_at")
 
 
 def brand_summary(parsed: DataFrame, categories: DataFrame) -> DataFrame:
     """Per category and brand: products, price range and average overall rating."""
-    latest = latest_per_product(parsed).select(
-        "product_id",
-        amount(F.col("final_price")).alias("amount"),
-        stars(F.col("total_rating")).alias("stars"),
-    )
-    sp = spec_pivot(parsed).where(F.col("brand").isNotNull()).select(
-        "product_id", F.lower(F.trim("brand")).alias("brand")
-    )
-    j = sp.join(latest, "product_id").join(categories, "product_id")
+    typed = (amount(F.col("final_price")).alias("amount"), stars(F.col("total_rating")).alias("stars"))
+    latest = latest_per_product(parsed, *_specs(), *typed).where(F.col("brand").isNotNull())
+    j = latest.withColumn("brand", F.lower(F.trim("brand"))).join(categories, "product_id")
     return j.groupBy("category", "brand").agg(
         F.count_distinct("product_id").alias("n_products"),
         F.min("amount").cast(AMOUNT_TYPE).alias("min_amount"),
@@ -77,7 +71,7 @@ def shared_images(parsed: DataFrame) -> DataFrame:
 
 
 def current_ok_products(records: DataFrame) -> DataFrame:
-    """Per category and product: the latest ok record's amount and title."""
+    """Per category and product: the latest ok record's amount, stars and title."""
     _, pid, _ = split_product_url(F.col("url"))
     ok = records.where(F.col("status") == "ok").select(
         "category",
@@ -85,11 +79,24 @@ def current_ok_products(records: DataFrame) -> DataFrame:
         "captured_at",
         "snapshot_id",
         amount(F.col("final_price")).alias("amount"),
+        stars(F.col("total_rating")).alias("stars"),
         "full_name",
     ).where(F.col("product_id").isNotNull())
-    best = F.max(F.struct("captured_at", "snapshot_id", "amount", "full_name"))
-    return ok.groupBy("category", "product_id").agg(best.alias("b")).select(
-        "category", "product_id", F.col("b.amount").alias("amount"), F.col("b.full_name").alias("full_name")
+    best = F.max(F.struct("captured_at", "snapshot_id", "amount", "stars", "full_name"))
+    return ok.groupBy("category", "product_id").agg(best.alias("b")).select("category", "product_id", "b.amount", "b.stars", "b.full_name")
+
+
+def best_buys(records: DataFrame) -> DataFrame:
+    """Products of each category that no other one beats on both price and stars.
+
+    A price competes with the most stars it offers, so the running maximum walks a
+    category's distinct prices, not its products."""
+    current = current_ok_products(records).where("amount is not null and stars is not null")
+    prices = current.groupBy("category", "amount").agg(F.max("stars").alias("stars"))
+    cheaper = Window.partitionBy("category").orderBy("amount").rowsBetween(Window.unboundedPreceding, -1)
+    unbeaten = prices.withColumn("before", F.max("stars").over(cheaper)).where("before is null or stars > before")
+    return current.join(unbeaten.drop("before"), ["category", "amount", "stars"]).select(
+        "category", "product_id", F.col("amount").cast(AMOUNT_TYPE).alias("amount"), "stars", "full_name"
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.prices import stars
@@ -14,13 +14,10 @@ MONTHS = "January February March April May June July August September October No
 _DATE = r"(?i)^.*\b([0-9]{1,2}) (" + "|".join(MONTHS) + r") ([0-9]{4})"
 
 
-def review_rows(parsed: DataFrame) -> DataFrame:
-    """One row per review of captures whose reviews are not broken, with numeric stars."""
-    r = parsed.where(F.col("reviews").isNotNull()).select(
-        "snapshot_id", F.posexplode("reviews").alias("pos", "r")
-    )
+def _reviews(parsed: DataFrame, *kept: Column | str) -> DataFrame:
+    r = parsed.where(F.col("reviews").isNotNull()).select("snapshot_id", *kept, F.posexplode("reviews").alias("pos", "r"))
     return r.select(
-        "snapshot_id",
+        *[c for c in r.columns if c not in ("pos", "r")],
         (F.col("pos") + 1).cast("int").alias("idx"),
         F.col("r.name").alias("name"),
         F.col("r.title").alias("title"),
@@ -29,6 +26,11 @@ def review_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
+def review_rows(parsed: DataFrame) -> DataFrame:
+    """One row per review of captures whose reviews are not broken, with numeric stars."""
+    return _reviews(parsed)
+
+
 def review_day(date_text):
     """The last 'D Month YYYY' in the text as a date; NULL when none or invalid."""
     d = F.regexp_extract(date_text, _DATE, 1)
@@ -56,10 +58,8 @@ def review_duplicates(parsed: DataFrame) -> DataFrame:
 
     Identity is (product, name, title, text) after NFC, lower-casing and
     whitespace collapsing; ``stars`` comes from the latest capture showing it."""
-    caps = parsed.select("snapshot_id", "captured_at", product_id("url").alias("product_id")).where(
-        F.col("product_id").isNotNull()
-    )
-    rows = review_rows(parsed).join(caps, "snapshot_id").select(
+    shown = _reviews(parsed, "captured_at", product_id("url").alias("product_id"))
+    rows = shown.where(F.col("product_id").isNotNull()).select(
         "product_id",
         fold_for_compare("name").alias("name_norm"),
         fold_for_compare("title").alias("title_norm"),

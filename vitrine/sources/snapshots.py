@@ -47,6 +47,23 @@ def distinct_captures(snapshots: DataFrame, cols) -> DataFrame:
     return snapshots.select(*cols).dropDuplicates(["snapshot_id"])
 
 
+def capture_index(snapshots: DataFrame) -> DataFrame:
+    """One narrow row per capture with its page's size and hash in place of the page.
+
+    Choosing current captures and spotting unchanged pages then never reads HTML."""
+    html = F.col("html")
+    return snapshots.select(
+        "snapshot_id",
+        "url",
+        "captured_at",
+        "received_at",
+        "http_status",
+        html.isNotNull().alias("has_html"),
+        F.octet_length(html).cast("bigint").alias("html_bytes"),
+        F.sha2(html.cast("binary"), 256).alias("html_sha256"),
+    ).dropDuplicates(["snapshot_id"])
+
+
 def with_product_id(df: DataFrame, url_col: str = "url") -> DataFrame:
     return df.withColumn("product_id", product_id(url_col))
 

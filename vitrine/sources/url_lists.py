@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 
 VALID_LIST_SCHEMAS = ("ARRAY<STRING>", "ARRAY<VOID>")
+# The JSON parser ignores what follows a complete value, so a body is parsed as the first
+# element of an array that ends in this mark: text after the body's own array hides the mark.
+END_MARK = "end of list file"
 
 
 def _files(url_list_files: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -22,7 +25,15 @@ def _files(url_list_files: DataFrame, profiles: DataFrame) -> DataFrame:
         # Re-delivered rows repeat the whole file; copies are identical.
         .dropDuplicates(["file_id"])
         .withColumn("file_name", F.substring_index("path", "/", -1))
-        .withColumn("parsed", F.try_parse_json("body"))
+        .withColumn("marked", F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{END_MARK}"]'))))
+        .withColumn(
+            "parsed",
+            F.when(
+                F.try_variant_get("marked", "$[1]", "string") == END_MARK,
+                F.try_variant_get("marked", "$[0]", "variant"),
+            ),
+        )
+        .drop("marked")
     )
     ok_json = F.schema_of_variant("parsed").isin(*VALID_LIST_SCHEMAS)
     return (
