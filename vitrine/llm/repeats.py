@@ -154,7 +154,9 @@ def _visit(stored: DataFrame, notes: DataFrame, function: Callable[[int, pa.Tabl
 
     def run(rows: pa.Table, note: pa.Table) -> pa.Table:
         rows = rows.sort_by(ROW)
-        return function(rows.column(BLOCK)[0].as_py(), rows, note.to_pylist()[0])
+        result = function(rows.column(BLOCK)[0].as_py(), rows, note.to_pylist()[0])
+        pa.default_memory_pool().release_unused()
+        return result
 
     return stored.groupBy(BLOCK).cogroup(notes.groupBy("block")).applyInArrow(run, schema)
 

@@ -41,7 +41,13 @@ def map_batches(
 def map_groups(df: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Apply ``function`` to all rows of each group; callers keep every group bounded."""
     ship_package(df.sparkSession)
-    return df.groupBy(*keys).applyInArrow(function, schema)
+
+    def run(rows: pa.Table) -> pa.Table:
+        result = function(rows)
+        pa.default_memory_pool().release_unused()
+        return result
+
+    return df.groupBy(*keys).applyInArrow(run, schema)
 
 
 def packed(documents: DataFrame, *needed: str) -> DataFrame:
