@@ -33,8 +33,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Packed token ids of every document, and the text that they decode to."""
-    vocabulary = bpe.read_vocabulary()
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
+    return bpe.encode_and_decode(docs, bpe.read_vocabulary()).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
 
 
 STAGES = [

@@ -48,6 +48,8 @@ def test_encoding_equals_the_library(documents):
     vocabulary = bpe.read_vocabulary()
     got = bpe.decode(bpe.encode(documents, vocabulary), vocabulary).collect()
     assert Counter((bytes(r.ids), r.decoded) for r in got) == want
+    at_once = bpe.encode_and_decode(documents, vocabulary).collect()
+    assert Counter((bytes(r.ids), r.decoded) for r in at_once) == want
 
 
 def test_token_counts_equal_the_library(documents):

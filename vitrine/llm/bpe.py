@@ -216,48 +216,62 @@ class WordEncoder(dict):
         return text.split() if not CONTROLS.search(text) else [w for w in WHITE.split(text) if w]
 
 
+def _encoded(batch: pa.RecordBatch, vocabulary: str) -> Iterator[pa.RecordBatch]:
+    known = _encoder(vocabulary)  # built once a task
+    for start in range(0, len(batch), 500):
+        rows = []
+        for text in batch.column("text").slice(start, 500).to_pylist():
+            if known.special_pattern and "<" in (text or ""):
+                rows.append([p if p in known.special else known.split(p) for p in known.special_pattern.split(text)])
+            else:
+                rows.append([known.split(text or "")])
+        known.learn({w for row in rows for part in row if isinstance(part, list) for w in part})
+        ids = [
+            b"".join([known.special[p] if isinstance(p, str) else b"".join(map(known.__getitem__, p)) for p in row])
+            for row in rows
+        ]
+        yield pa.record_batch([batch.column("doc_id").slice(start, 500), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+
+
+def _decoded(batch: pa.RecordBatch, vocabulary: str) -> Iterator[pa.RecordBatch]:
+    entries = _entries(vocabulary)
+    for start in range(0, len(batch), 200):
+        part = batch.slice(start, 200)
+        texts = [
+            None if ids is None else " ".join(map(entries.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+            for ids in part.column("ids").to_pylist()
+        ]
+        yield pa.record_batch([part.column("doc_id"), part.column("ids"), pa.array(texts, pa.string())], ["doc_id", "ids", "decoded"])
+
+
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
 def encode(documents: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id, ids`` of every row of ``documents`` (``doc_id, text``); ids are packed as
     little-endian unsigned 32-bit integers, the form in which training reads them.
 
     ``vocabulary`` is a tokenizer definition (JSON text).  A null or empty text has no ids; repeated
     rows and null doc_ids each give their own row."""
-
-    def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        known = _encoder(vocabulary)  # built once a task
-        for start in range(0, len(batch), 500):
-            rows = []
-            for text in batch.column("text").slice(start, 500).to_pylist():
-                if known.special_pattern and "<" in (text or ""):
-                    rows.append([p if p in known.special else known.split(p) for p in known.special_pattern.split(text)])
-                else:
-                    rows.append([known.split(text or "")])
-            known.learn({w for row in rows for part in row if isinstance(part, list) for w in part})
-            ids = [
-                b"".join([known.special[p] if isinstance(p, str) else b"".join(map(known.__getitem__, p)) for p in row])
-                for row in rows
-            ]
-            yield pa.record_batch([batch.column("doc_id").slice(start, 500), pa.array(ids, pa.binary())], ["doc_id", "ids"])
-
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return map_batches(texts, run, "doc_id long, ids binary", _forget)
+    return map_batches(_texts(documents), lambda batch: _encoded(batch, vocabulary), "doc_id long, ids binary", _forget)
 
 
 def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """``encoded`` (``doc_id, ids`` as :func:`encode` packs them) with ``decoded``, the text of the ids:
     each id's vocabulary entry, parted by spaces.  Null ids give a null text, no ids an empty one."""
+    schema = "doc_id long, ids binary, decoded string"
+    return map_batches(encoded.select("doc_id", "ids"), lambda batch: _decoded(batch, vocabulary), schema, _forget)
+
+
+def encode_and_decode(documents: DataFrame, vocabulary: str) -> DataFrame:
+    """What :func:`decode` gives for the ids of :func:`encode`, in one pass: a task then needs one Python worker, not two."""
 
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        entries = _entries(vocabulary)
-        for start in range(0, len(batch), 200):
-            part = batch.slice(start, 200)
-            texts = [
-                None if ids is None else " ".join(map(entries.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-                for ids in part.column("ids").to_pylist()
-            ]
-            yield pa.record_batch([part.column("doc_id"), part.column("ids"), pa.array(texts, pa.string())], ["doc_id", "ids", "decoded"])
+        for part in _encoded(batch, vocabulary):
+            yield from _decoded(part, vocabulary)
 
-    return map_batches(encoded.select("doc_id", "ids"), run, "doc_id long, ids binary, decoded string", _forget)
+    return map_batches(_texts(documents), run, "doc_id long, ids binary, decoded string", _forget)
 
 
 def encoded_documents(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:
@@ -273,7 +287,7 @@ def read_vocabulary(vocabularies: str | None = None) -> str:
 
 
 def digests(documents: DataFrame, vocabulary: str) -> DataFrame:
-    return decode(encode(documents, vocabulary), vocabulary).select(
+    return encode_and_decode(documents, vocabulary).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

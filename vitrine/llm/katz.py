@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 from vitrine.llm import words
 from vitrine.llm.questions import ASKED, SPREAD, answer, ask, bucket_count, part_count, unpack
-from vitrine.llm.tasks import map_groups
-from vitrine.session import cut_lineage, ship_package
+from vitrine.llm.tasks import map_groups, prepare
+from vitrine.session import cut_lineage
 
 #: Text in a block, in bytes.
 BLOCK_BYTES = 4 << 20
@@ -38,30 +38,42 @@ END = np.uint64(0x5D1E0FE2D)
 TRUSTED = SPREAD - 2
 
 
+def _of_equal_size(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in batches of up to ``BLOCK_BYTES`` of text; a longer text has its own."""
+    held, size = [], 0
+    for batch in batches:
+        at = 0
+        while at < len(batch):
+            _, offsets = words.text_bytes(batch.column("text").slice(at))
+            take = max(0 if held else 1, int(np.searchsorted(offsets, BLOCK_BYTES - size, "right")) - 1)
+            if take:
+                held.append(batch.slice(at, take))
+                at, size = at + take, size + int(offsets[take])
+            if at < len(batch):
+                yield pa.concat_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def encode_blocks(documents: DataFrame, training: Column) -> DataFrame:
     """Blocks of documents: ids, tokens as places in the block's word list, and that list's hashes."""
-    ship_package(documents.sparkSession)
+    prepare(documents.sparkSession)
     kinds = {"block": pa.int64(), **dict.fromkeys(("doc_ids", "training", "ends", "tokens", "listed"), pa.binary())}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            at = 0
-            while at < len(batch):
-                _, offsets = words.text_bytes(batch.column("text").slice(at))
-                size = max(1, int(np.searchsorted(offsets, BLOCK_BYTES, "right")) - 1)
-                part = batch.slice(at, size)
-                hashes, bounds = words.hash_words(part.column("text"))
-                tokens = np.insert(hashes, bounds[1:], END)
-                listed, places, counts = np.unique(tokens, return_inverse=True, return_counts=True)
-                common = np.argsort(-counts, kind="stable")  # frequent words get small numbers, which compress well
-                rank = np.empty(len(common), np.uint32)
-                rank[common] = np.arange(len(common))
-                ends = bounds[1:] + np.arange(1, len(part) + 1)
-                ids = part.column("doc_id").fill_null(np.iinfo(np.int64).min).to_numpy()
-                data = (ids, part.column("training").to_numpy(zero_copy_only=False), ends, rank[places], listed[common])
-                yield pa.record_batch([pa.array([number])] + [pa.array([x.tobytes()], pa.binary()) for x in data], list(kinds))
-                number, at = number + 1, at + size
+        first = TaskContext.get().partitionId() << 32
+        for number, part in enumerate(_of_equal_size(batches)):
+            hashes, bounds = words.hash_words(part.column("text"))
+            tokens = np.insert(hashes, bounds[1:], END)
+            listed, places, counts = np.unique(tokens, return_inverse=True, return_counts=True)
+            common = np.argsort(-counts, kind="stable")  # frequent words get small numbers, which compress well
+            rank = np.empty(len(common), np.uint32)
+            rank[common] = np.arange(len(common))
+            ends = bounds[1:] + np.arange(1, len(part) + 1)
+            ids = part.column("doc_id").fill_null(np.iinfo(np.int64).min).to_numpy()
+            data = (ids, part.column("training").to_numpy(zero_copy_only=False), ends, rank[places], listed[common])
+            yield pa.record_batch([pa.array([first + number])] + [pa.array([x.tobytes()], pa.binary()) for x in data], list(kinds))
 
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(training, F.lit(False)).alias("training"))
     return rows.mapInArrow(run, ", ".join(f"{k} {'long' if k == 'block' else 'binary'}" for k in kinds))

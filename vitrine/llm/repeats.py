@@ -24,8 +24,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from vitrine.llm import words
 from vitrine.llm.components import components
 from vitrine.llm.questions import ASKED, answer, ask, bucket_count, part_count, unpack
-from vitrine.llm.tasks import packed
-from vitrine.session import cut_lineage, ship_package
+from vitrine.llm.tasks import packed, prepare
+from vitrine.session import cut_lineage
 
 #: Text in a block, in bytes.
 BLOCK_BYTES = 4 << 20
@@ -177,7 +177,7 @@ def remove_repeats(documents: DataFrame, percent: int = 80) -> DataFrame:
     their row even when all of their text goes.  Null and empty texts stay as they are, as do short lines;
     of repeated rows the first keeps its text."""
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare(spark)
     table = f"text_blocks_{uuid.uuid4().hex}"
     store_blocks(documents.withColumn("text", F.col("text").cast("string")), table)
     try:

@@ -6,11 +6,24 @@ import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.session import ship_package
 
+#: Rows in an Arrow batch, at most.  Spark's own 10,000 suits numbers; whole texts of so many documents
+#: would be held several times over, by the executor on their way out and back and by its Python workers.
+BATCH_ROWS = 1_000
+
+
+def prepare(spark: SparkSession) -> None:
+    """Make ``spark`` ready for Python functions over texts: the workers get this package, and the session
+    smaller Arrow batches, unless it has them already."""
+    ship_package(spark)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
+
 
 def map_batches(
     df: DataFrame,
@@ -22,7 +35,7 @@ def map_batches(
 
     Spark keeps Python workers for later tasks, so each task gives its memory back at its end;
     ``forget`` drops what ``function`` remembered between batches."""
-    ship_package(df.sparkSession)
+    prepare(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         try:
@@ -40,7 +53,7 @@ def map_batches(
 
 def map_groups(df: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Apply ``function`` to all rows of each group; callers keep every group bounded."""
-    ship_package(df.sparkSession)
+    prepare(df.sparkSession)
 
     def run(rows: pa.Table) -> pa.Table:
         result = function(rows)
