@@ -191,3 +191,9 @@ def test_one_pass_serves_many_rules(spark):
     r = extract(df, rules, keep=["id"]).select("x.*").collect()[0]
     assert r.r1 == ["/a?x=1&y=2", None]
     assert r.r2 == ["A", "B"]
+
+
+def test_parameters_in_attributes_are_not_characters():
+    page = dom.parse('<a href="/s?a=1&copy=2&amp;reg=3&regx&notit;&eacute;&lt;">x</a><b title="&copy">&copy=2</b>')
+    assert page.elements[0].attrs["href"] == "/s?a=1&copy=2&reg=3&regx&notit;é<"
+    assert page.elements[1].attrs["title"] == "©" and page.elements[1].children == ["©=2"]

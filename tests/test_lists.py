@@ -44,6 +44,9 @@ def test_ingest_keeps_order_nulls_and_repeats(spark):
         (8, "lists/run=8/mobile_urls.json", '["a"] x'),  # text after the array
         (9, "lists/run=9/mobile_urls.json", '["a"], ["b"]'),
         (10, "lists/run=10/mobile_urls.json", '["a"]] x'),
+        (11, "lists/run=11/mobile_urls.json", "null"),
+        (12, "lists/run=12/mobile_urls.json", None),
+        (13, "lists/run=13/mobile_urls.json", '[["a"]]'),
     ]
     frontier, quarantine = ingest_url_lists(files(spark, rows), profiles(spark))
     assert frontier_rows(frontier) == [
@@ -53,6 +56,7 @@ def test_ingest_keeps_order_nulls_and_repeats(spark):
     assert sorted((r.file_id, r.reason) for r in quarantine.collect()) == [
         (3, "unknown_list"), (4, "bad_json"), (5, "bad_json"), (7, "bad_json"),
         (8, "bad_json"), (9, "bad_json"), (10, "bad_json"),
+        (11, "bad_json"), (12, "bad_json"), (13, "bad_json"),
     ]
 
 

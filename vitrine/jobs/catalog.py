@@ -11,6 +11,8 @@ from vitrine.plans import catalog as K
 from vitrine.plans import products as P
 from vitrine.session import cut_lineage, work_path
 from vitrine.sources.tables import read_table
+from vitrine.sources.url_lists import read_list_files
+from vitrine.jobs.discovery import discover_and_write
 from vitrine.jobs.lists import frontier
 
 
@@ -40,6 +42,18 @@ def run_catalog(spark: SparkSession, folder: str, out: str | None = None) -> Dat
     )
 
 
+def discovered_catalog(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """From search pages to product records: write every category's discovered list under ``out``, and
+    build the catalog of the list files that stand there."""
+    out = out or work_path(spark, "discovered_lists")
+    discover_and_write(spark, folder, out)
+    return K.build_catalog(
+        read_list_files(spark, out),
+        read_table(spark, folder, "product_snapshots"),
+        read_table(spark, folder, "shop_profiles"),
+    )
+
+
 def require_fields(spark: SparkSession, folder: str) -> DataFrame:
     r = records(spark, folder).where(F.col("snapshot_id").isNotNull())
     prof = read_table(spark, folder, "shop_profiles").select("category", "required")

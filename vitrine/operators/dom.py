@@ -15,6 +15,7 @@ Nothing here touches Spark: it is the per-page helper that
 from __future__ import annotations
 
 import re
+from html.entities import html5
 from html.parser import HTMLParser
 
 # Elements that never have content or an end tag.
@@ -51,6 +52,7 @@ BLOCKS = frozenset(
     "main menu nav ol pre section summary table ul caption tr".split()
 )
 _DISPLAY_NONE = re.compile(r"display\s*:\s*none", re.I)
+_REFERENCE = re.compile(r"&([A-Za-z][A-Za-z0-9]*)([;=]?)")
 _ASCII_WS = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -91,6 +93,23 @@ class Document:
         return self.elements[el.index + 1 : el.end + 1]
 
 
+def _keep_parameters(reference: re.Match) -> str:
+    """In an attribute, ``&copy=2`` is a parameter: a name counts as a character's only when it ends in
+    ``;``, or is one of the old names that need none and neither ``=`` nor more of a word follows."""
+    name, after = reference.groups()
+    known = f"{name};" in html5 if after == ";" else not after and name in html5
+    return reference[0] if known else f"&amp;{reference[0][1:]}"
+
+
+class _TagReader(HTMLParser):
+    """Reads the attributes of a single start tag."""
+
+    attrs: list = []
+
+    def handle_starttag(self, tag, attrs):
+        self.attrs = attrs
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -129,6 +148,11 @@ class _TreeBuilder(HTMLParser):
     # -- parser callbacks ---------------------------------------------
     def handle_starttag(self, tag, attrs):
         a = {}
+        raw = self.get_starttag_text() or ""
+        if "&" in raw and (mended := _REFERENCE.sub(_keep_parameters, raw)) != raw:
+            reader = _TagReader()
+            reader.feed(mended)
+            attrs = reader.attrs or attrs
         for k, v in attrs:
             if k not in a:
                 a[k] = "" if v is None else v

@@ -95,10 +95,13 @@ def catalog_records(
         parse_product_pages(pages, rules, partitions_like=snapshots)
         # Re-delivered copies parse to identical rows; keep one per capture.
         .dropDuplicates(["snapshot_id"])
-        .drop("url")
+        .withColumn("page", F.col("snapshot_id").cast("string"))
+        .drop("url", "snapshot_id")
     )
     prof = profiles.select("category", "required", "out_dir", "file_prefix")
-    rec = attached.join(parsed, "snapshot_id", "left").join(prof, "category", "left")
+    # Entries without a capture find no page; a key of their own keeps them from meeting in one task.
+    page = F.coalesce(F.col("snapshot_id").cast("string"), F.concat_ws(" ", F.lit("none for"), "file_id", "position"))
+    rec = attached.withColumn("page", page).join(parsed, "page", "left").join(prof, "category", "left")
     captured = F.col("snapshot_id").isNotNull()
     status, reason = outcome(captured, first_missing_required("required"))
     return rec.select(

@@ -7,13 +7,12 @@ aside with a reason instead of failing the run."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-VALID_LIST_SCHEMAS = ("ARRAY<STRING>", "ARRAY<VOID>")
-# The JSON parser ignores what follows a complete value, so a body is parsed as the first
-# element of an array that ends in this mark: text after the body's own array hides the mark.
+# The JSON parser ignores what follows a complete value, so a body is parsed as the first of two
+# elements, the second of which is this mark: anything after the body's own array hides or moves the mark.
 END_MARK = "end of list file"
 
 
@@ -25,28 +24,43 @@ def _files(url_list_files: DataFrame, profiles: DataFrame) -> DataFrame:
         # Re-delivered rows repeat the whole file; copies are identical.
         .dropDuplicates(["file_id"])
         .withColumn("file_name", F.substring_index("path", "/", -1))
-        .withColumn("marked", F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{END_MARK}"]'))))
         .withColumn(
-            "parsed",
-            F.when(
-                F.try_variant_get("marked", "$[1]", "string") == END_MARK,
-                F.try_variant_get("marked", "$[0]", "variant"),
-            ),
+            "marked",
+            F.from_json(F.concat(F.lit("["), "body", F.lit(f',["{END_MARK}"]]')), "array<array<variant>>"),
         )
-        .drop("marked")
+        .withColumn("entries", F.get("marked", F.lit(0)))
     )
-    ok_json = F.schema_of_variant("parsed").isin(*VALID_LIST_SCHEMAS)
+    ended = F.try_variant_get(F.get(F.get("marked", F.lit(1)), F.lit(0)), "$", "string") == END_MARK
+    texts_only = F.forall("entries", lambda e: e.isNull() | F.schema_of_variant(e).isin("STRING", "VOID"))
+    is_list = F.coalesce((F.size("marked") == 2) & ended & texts_only, F.lit(False))
     return (
         files.join(prof, files.file_name == prof.list_name, "left")
         .withColumn(
             "reason",
-            F.when(F.col("parsed").isNull() | ~ok_json, F.lit("bad_json"))
+            F.when(~is_list, F.lit("bad_json"))
             .when(F.col("category").isNull(), F.lit("unknown_list")),
         )
         .withColumn("valid", F.col("reason").isNull())
     )
 
 
+def entry_url():
+    return F.try_variant_get("entry", "$", "string")
+
+
+def read_list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The list files (``*.json``) anywhere below ``folder`` as a table of uploads:
+    ``file_id, path, body, written_at``; a file's id follows from its path."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
+    path = F.col("_metadata.file_path")
+    return files.select(
+        F.xxhash64(path).alias("file_id"),
+        path.alias("path"),
+        F.col("value").alias("body"),
+        F.col("_metadata.file_modification_time").alias("written_at"),
+    )
+
+
 def list_files(url_list_files: DataFrame, profiles: DataFrame) -> DataFrame:
     """One row per distinct file: file_id, path, written_at, category, valid, reason, body."""
     return _files(url_list_files, profiles).select(
@@ -66,13 +80,13 @@ def ingest_url_lists(url_list_files: DataFrame, profiles: DataFrame) -> tuple[Da
         .select(
             "file_id",
             "category",
-            F.posexplode(F.try_variant_get("parsed", "$", "array<string>")).alias("pos", "url"),
+            F.posexplode("entries").alias("pos", "entry"),
         )
         .select(
             "file_id",
             (F.col("pos") + 1).cast("bigint").alias("position"),
             "category",
-            "url",
+            entry_url().alias("url"),
         )
     )
     quarantine = files.where(~F.col("valid")).select("file_id", "path", "reason")
@@ -87,12 +101,12 @@ def frontier_with_files(url_list_files: DataFrame, profiles: DataFrame) -> DataF
         "path",
         "written_at",
         "category",
-        F.posexplode(F.try_variant_get("parsed", "$", "array<string>")).alias("pos", "url"),
+        F.posexplode("entries").alias("pos", "entry"),
     ).select(
         "file_id",
         (F.col("pos") + 1).cast("bigint").alias("position"),
         "category",
-        "url",
+        entry_url().alias("url"),
         "path",
         "written_at",
     )
@@ -134,23 +148,18 @@ def write_url_lists(frontier: DataFrame, profiles: DataFrame, path: str) -> Data
         .partitionBy("category", "file_id")
         .text(path)
     )
-    names = {r.category: r.list_name for r in prof.collect()}
-    _name_part_files(frontier.sparkSession, path, names)
+    name_list_files(profiles, path, "category=*/file_id=*")
     return bodies
 
 
-def _name_part_files(spark, path: str, names: dict) -> None:
-    """Rename the part file of every ``category=<c>/file_id=<id>`` folder this job just
-    wrote to the category's list name (file-system metadata operations only)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(conf)
-    statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}/category=*/file_id=*/part-*"))
-    for st in statuses or []:
-        part = st.getPath()
-        folder = part.getParent()
-        category = folder.getParent().getName().split("=", 1)[1]
-        name = names.get(category)
+def name_list_files(profiles: DataFrame, path: str, folders: str) -> None:
+    """Rename the part files just written to ``path/<folders>`` to the list name of their
+    ``category=<c>`` folder (file-system metadata operations only)."""
+    names = {f"category={r.category}": r.list_name for r in profiles.select("category", "list_name").collect()}
+    hadoop = profiles.sparkSession._jvm.org.apache.hadoop.fs
+    fs = hadoop.Path(path).getFileSystem(profiles.sparkSession._jsparkSession.sessionState().newHadoopConf())
+    for status in fs.globStatus(hadoop.Path(f"{path}/{folders}/part-*")) or []:
+        part = status.getPath()
+        name = next((names[f] for f in part.toString().split("/") if f in names), None)
         if name:
-            fs.rename(part, jvm.org.apache.hadoop.fs.Path(folder, name))
+            fs.rename(part, hadoop.Path(part.getParent(), name))
