@@ -93,6 +93,17 @@ def test_similar_paragraphs_stay_once(spark):
     assert sorted(left)[0] == 0 and sorted(left)[1:] == [200, 200]
 
 
+@pytest.mark.parametrize("group", [2_000, 25])
+def test_similar_paragraphs_meet_behind_less_similar_ones(spark, monkeypatch, group):
+    monkeypatch.setattr(repeats, "GROUP", group)
+    base = prose(20, 34).split()
+    family = [[f"{c}{i}" for c in "abcd"] + base[4:] for i in range(40)]  # 76 percent alike
+    near = [words[:-3] + [f"{c}{i}" for c in "xyz"] for i, words in enumerate(family[20:])]  # 82 percent like theirs
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(family + near)], "doc_id long, text string")
+    got = {r.doc_id: r.removed_words for r in repeats.remove_repeats(docs).collect()}
+    assert got == {i: 34 * (i >= 40) for i in range(60)}
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rows = [(i, " ".join(["w"] * (i % 50)), "ab"[i % 2] if i % 9 else None) for i in range(900)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

@@ -2,9 +2,9 @@
 
 Exact repeats are found by windows of 32 words that start at places the words themselves choose, so
 that a repeated passage has common windows wherever it stands.  Paragraphs that only
-resemble each other meet by MinHash bands, enough of them that few are missed; those that share a band
-are compared by the exact Jaccard similarity of their five-word shingles, and of every connected group
-one stays.  Documents are stored in blocks that stay in place; only questions about keys, and
+resemble each other meet by MinHash bands, enough of them that few are missed; those that bands connect
+are searched for pairs by the exact Jaccard similarity of their five-word shingles, and of every group of
+similar ones one stays.  Documents are stored in blocks that stay in place; only questions about keys, and
 the shingles of paragraphs that share a band, move between machines.
 """
 
@@ -24,7 +24,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from vitrine.llm import words
 from vitrine.llm.components import components
 from vitrine.llm.questions import ASKED, answer, ask, bucket_count, part_count, unpack
-from vitrine.llm.tasks import packed, prepare
+from vitrine.llm.shingle_join import similar_pairs
+from vitrine.llm.tasks import map_groups, packed, prepare
 from vitrine.session import cut_lineage
 
 #: Text in a block, in bytes.
@@ -34,6 +35,8 @@ WINDOW, STEP = 32, 8
 #: Paragraphs with fewer words are left alone: headings, notices and other short lines repeat by nature.
 LEAST_WORDS = 20
 SHINGLE, ROWS = 5, 4
+#: Paragraphs that one task searches for similar ones; larger groups are searched part against part.
+GROUP = 2_000
 BLOCK, ROW = "_block_of_text", "_row_in_block"
 
 
@@ -169,6 +172,32 @@ def _texts(rows: pa.Table) -> pa.Array:
     return pa.concat_arrays(rows.column("text").cast(pa.large_string()).chunks)
 
 
+def _similar(met: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` that connect all similar paragraphs of ``met`` (``paragraph, bands, shingles``).
+
+    The first paragraph of each band only ties the band's others into a group; inside it all are compared."""
+    banded = met.select("paragraph", F.explode("bands").alias("band"))
+    hubs = banded.groupBy("band").agg(F.min("paragraph").alias("hub"))
+    groups = components(banded.join(hubs, "band").select(F.col("paragraph").alias("a"), F.col("hub").alias("b")))
+    sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / GROUP).alias("parts"))
+    part = F.pmod(F.xxhash64("node"), F.col("parts")).alias("part")
+    grouped = cut_lineage(groups.join(sizes, "component").select(F.col("node").alias("paragraph"), "component", "parts", part), "groups")
+    others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    facing = met.select("paragraph", "shingles").join(grouped, "paragraph").withColumn("other", others).select(
+        "paragraph", "shingles", "component", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")
+    )
+
+    def search(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("paragraph")
+        numbers, part = rows.column("paragraph").to_numpy(), rows.column("part").to_numpy()
+        low, high = rows.column("low")[0].as_py(), rows.column("high")[0].as_py()
+        links = similar_pairs([np.frombuffer(s.as_py(), np.uint64) for s in rows.column("shingles")], part == low, part == high, percent)
+        a, b = np.array(links, int).reshape(-1, 2).T
+        return pa.table({"a": pa.array(numbers[a], pa.int64()), "b": pa.array(numbers[b], pa.int64())})
+
+    return map_groups(facing, ["component", "low", "high"], search, "a long, b long")
+
+
 def remove_repeats(documents: DataFrame, percent: int = 80) -> DataFrame:
     """``documents`` (any columns, with ``text``) without repeated passages, plus ``removed_words``.
 
@@ -205,35 +234,28 @@ def _removed(stored: DataFrame, size: int, percent: int) -> DataFrame:
     shared = _notes(answer(_visit(texts, exact, ask_bands, ASKED), "bands")).withColumnRenamed("answers", "bands")
 
     def meet(block: int, rows: pa.Table, note: dict) -> pa.Table:
-        """Paragraphs that share a band, once per band, the first in the corpus as its hub."""
+        """Paragraphs that share bands with others, each once with those bands and its shingles."""
         passages = Passages(_texts(rows))
         kept, banded, sets, bounds = passages.bands(note["answers"], bands)
-        distinct, first, at = np.unique(banded, return_index=True, return_inverse=True)
-        totals, mine = unpack(note["bands"], distinct)
-        hub = np.zeros(banded.size, bool)
-        hub[first[mine]] = True
-        chosen = np.flatnonzero(totals[at.ravel()] > 1)
-        owner = chosen // bands
+        distinct, at = np.unique(banded, return_inverse=True)
+        totals, _ = unpack(note["bands"], distinct)
+        common = (totals[at.ravel()] > 1).reshape(banded.shape)
+        chosen = np.flatnonzero(common.any(1))
         return pa.table(
             {
                 "block": pa.array(np.full(len(chosen), block)),
-                "band": pa.array(banded.ravel()[chosen].view(np.int64)),
-                "paragraph": pa.array(passages.places(block)[kept[owner]]),
-                "hub": pa.array(hub[chosen]),
-                "shingles": pa.array([sets[bounds[k] : bounds[k + 1]].view(np.int64) for k in owner], pa.list_(pa.int64())),
+                "paragraph": pa.array(passages.places(block)[kept[chosen]]),
+                "bands": pa.array([banded[k, common[k]].view(np.int64) for k in chosen], pa.list_(pa.int64())),
+                "shingles": pa.array([sets[bounds[k] : bounds[k + 1]].tobytes() for k in chosen], pa.binary()),
             }
         )
 
     both = exact.join(shared, "block")
-    met = cut_lineage(_visit(texts, both, meet, "block long, band long, paragraph long, hub boolean, shingles array<long>"), "met")
-    hubs = met.where("hub").select("band", F.col("paragraph").alias("hub_paragraph"), F.col("shingles").alias("hub_shingles"))
-    pairs = met.where("not hub").join(hubs, "band").where("paragraph != hub_paragraph")
-    common = F.size(F.array_intersect("shingles", "hub_shingles"))
-    alike = 100 * common >= percent * (F.size("shingles") + F.size("hub_shingles") - common)
+    met = cut_lineage(_visit(texts, both, meet, "block long, paragraph long, bands array<long>, shingles binary"), "met")
     # A group's smallest number is its first paragraph, which also keeps its windows: what stays, stays whole.
-    groups = components(pairs.where(alike).select(F.col("paragraph").alias("a"), F.col("hub_paragraph").alias("b")))
+    groups = components(_similar(met, percent))
     lost = groups.where("node != component").select(F.col("node").alias("paragraph"))
-    places = met.select("block", "paragraph").distinct().join(lost, "paragraph").groupBy("block").agg(F.collect_list("paragraph").alias("lost"))
+    places = met.select("block", "paragraph").join(lost, "paragraph").groupBy("block").agg(F.collect_list("paragraph").alias("lost"))
     schema = StructType([f for f in stored.schema.fields if f.name not in (BLOCK, ROW)] + [StructField("removed_words", LongType())])
 
     def finish(block: int, rows: pa.Table, note: dict) -> pa.Table:
