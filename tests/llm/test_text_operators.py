@@ -104,6 +104,14 @@ def test_similar_paragraphs_meet_behind_less_similar_ones(spark, monkeypatch, gr
     assert got == {i: 34 * (i >= 40) for i in range(60)}
 
 
+def test_a_passage_outlives_a_similar_paragraph_that_goes(spark):
+    words, passage = prose(30, 250).split(), prose(31, 50)
+    texts = [" ".join(words), " ".join(words[:120] + [passage] + words[120:])] + [f"{prose(32 + i, 40)} {passage} {prose(42 + i, 40)}" for i in range(3)]
+    got = {r.doc_id: r.text for r in repeats.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got[0] == texts[0] and got[1] == "" and got[2] == texts[2]
+    assert not any(" ".join(passage.split()[10:40]) in got[i] for i in (3, 4))
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rows = [(i, " ".join(["w"] * (i % 50)), "ab"[i % 2] if i % 9 else None) for i in range(900)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

@@ -4,7 +4,8 @@ Exact repeats are found by windows of 32 words that start at places the words th
 that a repeated passage has common windows wherever it stands.  Paragraphs that only
 resemble each other meet by MinHash bands, enough of them that few are missed; those that bands connect
 are searched for pairs by the exact Jaccard similarity of their five-word shingles, and of every group of
-similar ones one stays.  Documents are stored in blocks that stay in place; only questions about keys, and
+similar ones one stays.  Only then is it settled which occurrence of a repeated passage stays, among the
+text that is left.  Documents are stored in blocks that stay in place; only questions about keys, and
 the shingles of paragraphs that share a band, move between machines.
 """
 
@@ -45,6 +46,16 @@ def band_count(percent: int, recall: float = 0.995) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - (percent / 100) ** ROWS))
 
 
+def _repeats(keys: np.ndarray, answers: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+    """Which ``keys`` occur more than once in the corpus, and which of those are not the occurrence that stays."""
+    distinct, first, at = np.unique(keys, return_index=True, return_inverse=True)
+    totals, mine = unpack(answers, distinct)
+    stays = np.zeros(len(keys), bool)
+    stays[first[mine]] = True
+    repeated = totals[at] > 1
+    return repeated, repeated & ~stays
+
+
 class Passages:
     """The windows and paragraphs of a block of texts, as ranges of its words with keys."""
 
@@ -79,37 +90,38 @@ class Passages:
         self.last = np.concatenate((first + WINDOW, (starts + lengths)[long]))
         self.keys = np.concatenate((rolled[first], words.mix(sums[long] + lengths[long].astype(np.uint64))))
         self.paragraph = np.arange(len(self.keys)) >= len(first)
+        self.windows = rolled
 
     def places(self, block: int) -> np.ndarray:
         """Numbers of the paragraphs in the order of the corpus; windows come out below their block's."""
         return (block << 23) + np.arange(len(self.keys)) - int((~self.paragraph).sum())
 
-    def distinct(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        return np.unique(self.keys, return_index=True, return_inverse=True, return_counts=True)
-
-    def repeated(self, answers: list[dict]) -> np.ndarray:
-        """Ranges whose words stand elsewhere too, all but the one occurrence in the corpus that stays."""
-        keys, first, at, _ = self.distinct()
-        totals, mine = unpack(answers, keys)
-        stays = np.zeros(len(self.keys), bool)
-        stays[first[mine]] = True
-        return (totals[at] > 1) & ~stays
-
     def bands(self, answers: list[dict], bands: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Indexes, band keys and shingles (with bounds) of the paragraphs that stay after exact removal."""
-        kept = np.flatnonzero(self.paragraph & ~self.repeated(answers))
+        kept = np.flatnonzero(self.paragraph & ~_repeats(self.keys, answers)[1])
         lengths = self.last[kept] - self.first[kept]
         bounds = np.concatenate(([0], np.cumsum(lengths)))
         inside = np.repeat(self.first[kept] - bounds[:-1], lengths) + np.arange(bounds[-1])
         sets, bounds = words.shingle_sets(self.hashes[inside], bounds, SHINGLE)
         return kept, words.minhash_bands(sets, bounds, bands, ROWS), sets, bounds
 
-    def without(self, removed: np.ndarray) -> tuple[list[str], np.ndarray]:
-        """The texts without the given ranges, and the number of words that went."""
-        change = np.zeros(len(self.hashes) + 1, np.int64)
-        np.add.at(change, self.first[removed], 1)
-        np.add.at(change, self.last[removed], -1)
-        gone = np.cumsum(change)[:-1] > 0
+    def covered(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Whether each word lies in one of the given ranges."""
+        size = len(self.hashes) + 1
+        return np.cumsum(np.bincount(first, minlength=size) - np.bincount(last, minlength=size))[:-1] > 0
+
+    def settle(self, answers: list[dict], lost: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each word goes with its paragraph, repeated or with a number in ``lost``, and where the
+        repeated windows begin that lie in what is left."""
+        repeated, more = _repeats(self.keys, answers)
+        paragraphs = self.paragraph & (more | np.isin(self.places(block), lost))
+        gone = self.covered(self.first[paragraphs], self.last[paragraphs])
+        begins = self.first[repeated & ~self.paragraph]
+        sums = np.concatenate(([0], np.cumsum(gone)))
+        return gone, begins[sums[begins + WINDOW] == sums[begins]]
+
+    def without(self, gone: np.ndarray) -> tuple[list[str], np.ndarray]:
+        """The texts without the words that are ``gone``, and the number of those."""
         sums = np.concatenate(([0], np.cumsum(gone)))
         counts = sums[self.bounds[1:]] - sums[self.bounds[:-1]]
         texts = []
@@ -221,7 +233,7 @@ def _removed(stored: DataFrame, size: int, percent: int) -> DataFrame:
 
     def ask_exact(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by(ROW)
-        keys, _, _, counts = Passages(_texts(rows)).distinct()
+        keys, counts = np.unique(Passages(_texts(rows)).keys, return_counts=True)
         return pa.Table.from_batches([ask(rows.column(BLOCK)[0].as_py(), keys, counts, parts)])
 
     exact = _notes(answer(texts.groupBy(BLOCK).applyInArrow(ask_exact, ASKED), "exact"))
@@ -252,22 +264,32 @@ def _removed(stored: DataFrame, size: int, percent: int) -> DataFrame:
 
     both = exact.join(shared, "block")
     met = cut_lineage(_visit(texts, both, meet, "block long, paragraph long, bands array<long>, shingles binary"), "met")
-    # A group's smallest number is its first paragraph, which also keeps its windows: what stays, stays whole.
+    # A group's smallest number is its first paragraph.
     groups = components(_similar(met, percent))
     lost = groups.where("node != component").select(F.col("node").alias("paragraph"))
     places = met.select("block", "paragraph").join(lost, "paragraph").groupBy("block").agg(F.collect_list("paragraph").alias("lost"))
+    settled = exact.join(cut_lineage(places, "lost"), "block", "left")
+
+    def ask_windows(block: int, rows: pa.Table, note: dict) -> pa.Table:
+        passages = Passages(_texts(rows))
+        _, begins = passages.settle(note["answers"], np.array(note["lost"] or [], np.int64), block)
+        keys, counts = np.unique(passages.windows[begins], return_counts=True)
+        return pa.Table.from_batches([ask(block, keys, counts, parts)])
+
+    left = _notes(answer(_visit(texts, settled, ask_windows, ASKED), "windows")).withColumnRenamed("answers", "windows")
     schema = StructType([f for f in stored.schema.fields if f.name not in (BLOCK, ROW)] + [StructField("removed_words", LongType())])
 
     def finish(block: int, rows: pa.Table, note: dict) -> pa.Table:
         passages = Passages(_texts(rows))
-        lost = np.array(note["lost"] or [], np.int64)
-        texts, counts = passages.without(passages.repeated(note["answers"]) | (passages.paragraph & np.isin(passages.places(block), lost)))
+        gone, begins = passages.settle(note["answers"], np.array(note["lost"] or [], np.int64), block)
+        begins = begins[_repeats(passages.windows[begins], note["windows"])[1]]
+        texts, counts = passages.without(gone | passages.covered(begins, begins + WINDOW))
         missing = rows.column("text").is_null().to_numpy()
         rows = rows.drop([BLOCK, ROW])
         rows = rows.set_column(rows.column_names.index("text"), "text", pa.array(texts, pa.string(), mask=missing))
         return rows.append_column("removed_words", pa.array(counts, pa.int64()))
 
-    return _visit(stored, exact.join(places, "block", "left"), finish, schema)
+    return _visit(stored, settled.join(left, "block"), finish, schema)
 
 
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
