@@ -85,6 +85,19 @@ def test_repeated_passages_stay_once_wherever_they_stand(spark):
     assert all(prose(i, 40)[:200] in got[i].text for i in range(4))
 
 
+def test_repeated_passages_go_up_to_their_ends(spark):
+    texts, left = [], []
+    for i, size in enumerate((39, 51, 60, 100)):
+        passage, more = prose(300 + i, size), prose(310 + i, 23)
+        around = [(f"{prose(400 + 10 * i + k, 30)} a{k}", f"b{k} {prose(500 + 10 * i + k, 30)}") for k in range(4)]
+        # The first two share more than the passage, the others only that.
+        texts += [f"{a} {more + ' ' if k < 2 else ''}{passage} {b}" for k, (a, b) in enumerate(around)]
+        left += [texts[-4]] + [f"{a} {b}" for a, b in around[1:]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in repeats.remove_repeats(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == left
+
+
 def test_similar_paragraphs_stay_once(spark):
     words = prose(5, 200).split()
     near = words[:30] + ["other"] + words[31:66] + ["word"] + words[67:102] + ["here"] + words[103:138] + ["too"] + words[139:]

@@ -1,7 +1,8 @@
 """Removing paragraphs and passages that repeat across a corpus.
 
 Exact repeats are found by windows of 32 words that start at places the words themselves choose, so
-that a repeated passage has common windows wherever it stands.  Paragraphs that only
+that a repeated passage has common windows wherever it stands; around those, the windows at all places
+are compared, which gives the passage's exact ends.  Paragraphs that only
 resemble each other meet by MinHash bands, enough of them that few are missed; those that bands connect
 are searched for pairs by the exact Jaccard similarity of their five-word shingles, and of every group of
 similar ones one stays.  Only then is it settled which occurrence of a repeated passage stays, among the
@@ -111,12 +112,18 @@ class Passages:
         return np.cumsum(np.bincount(first, minlength=size) - np.bincount(last, minlength=size))[:-1] > 0
 
     def settle(self, answers: list[dict], lost: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each word goes with its paragraph, repeated or with a number in ``lost``, and where the
-        repeated windows begin that lie in what is left."""
+        """Whether each word goes with its paragraph, repeated or with a number in ``lost``, and where windows
+        begin that may repeat in what is left: all those less than ``STEP`` places from a repeated one.
+
+        Every ``STEP`` places inside a repeated passage hold the start of such a window, in each of its copies,
+        so all copies ask for all of the passage's windows."""
         repeated, more = _repeats(self.keys, answers)
         paragraphs = self.paragraph & (more | np.isin(self.places(block), lost))
         gone = self.covered(self.first[paragraphs], self.last[paragraphs])
-        begins = self.first[repeated & ~self.paragraph]
+        found = self.first[repeated & ~self.paragraph]
+        text = np.searchsorted(self.bounds, found, "right") - 1
+        last = np.minimum(found + STEP, self.bounds[text + 1] - WINDOW + 1)
+        begins = np.flatnonzero(self.covered(np.maximum(found - STEP + 1, self.bounds[text]), last))
         sums = np.concatenate(([0], np.cumsum(gone)))
         return gone, begins[sums[begins + WINDOW] == sums[begins]]
 
