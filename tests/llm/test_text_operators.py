@@ -201,6 +201,17 @@ def test_vector_links_against_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(90, 95))
 
 
+def test_vector_links_across_cells(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "BLOCK", 20)
+    draw = np.random.default_rng(5)
+    ones, others = np.linalg.qr(draw.standard_normal((300, 64, 2)))[0].transpose(2, 0, 1)
+    vectors = np.concatenate([ones, 0.902 * ones + np.sqrt(1 - 0.902**2) * others])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vector_links.near_duplicates(table).collect()}
+    near = vectors @ vectors.T >= 0.9
+    assert got == {i: (near[i].sum() - 1, np.flatnonzero(near[i]).min()) for i in range(len(vectors))}
+
+
 def test_both_arc_versions_become_warc(spark, tmp_path):
     def http(body):
         return b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + body

@@ -27,7 +27,7 @@ LINES = 32
 #: Vectors compared in one task; cells are made about as large, and larger ones are met block by block.
 BLOCK = 2_000
 #: Share of linked pairs at the threshold that meet in some cell.
-RECALL = 0.99
+RECALL = 1 - 1e-6
 
 
 def window_and_count(least: float) -> tuple[float, int]:
