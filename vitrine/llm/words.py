@@ -52,9 +52,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word begins and ends; words do not run on from one text into the next."""
-    inside = ~SPACES[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins and ends; words do not run on from one text into the next.
+
+    ``between`` marks the byte values that separate words."""
+    inside = ~between[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
@@ -71,10 +73,10 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, bounds
 
 
-def hash_words_at(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def hash_words_at(texts: pa.Array, between: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Like :func:`hash_words`, with each word's first byte and end within all the texts' bytes."""
     data, offsets = text_bytes(texts)
-    begins, ends = word_spans(data, offsets)
+    begins, ends = word_spans(data, offsets, between)
     hashes = np.empty(len(begins), np.uint64)
     at = 0
     while at < len(begins):
