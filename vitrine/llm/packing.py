@@ -59,20 +59,16 @@ class PieceIds(PieceCounts):
         super().__init__(vocabulary)
         self.model, self.letters, self.settled = self.tokenizer.model, _byte_letters(), _fast_pre_tokens()
 
-    def learn(self, pre_tokens: set[str]) -> None:
-        new = pre_tokens - self.keys()
-        if len(self) + len(new) > REMEMBERED:
+    def __missing__(self, text: str) -> bytes:
+        pieces = self.model.tokenize(text.encode().decode("latin-1").translate(self.letters))
+        if len(self) >= REMEMBERED:
             self.clear()
-            new = pre_tokens
-        for text in new:
-            pieces = self.model.tokenize(text.encode().decode("latin-1").translate(self.letters))
-            self[text] = array("I", [piece.id for piece in pieces]).tobytes()
+        self[text] = ids = array("I", [piece.id for piece in pieces]).tobytes()
+        return ids
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Packed ids of each text; the vocabulary's special strings have their own ids."""
-        cut = [list(self.parts(text)) for text in texts]
-        self.learn(set().union(*(pre_tokens for parts in cut for pre_tokens, _ in parts)))
-        return [b"".join([b"".join(map(self.__getitem__, pre_tokens)) + special for pre_tokens, special in parts]) for parts in cut]
+    def encode(self, text: str) -> bytes:
+        """Packed ids of a text; the vocabulary's special strings have their own ids."""
+        return b"".join([b"".join(map(self.__getitem__, pre_tokens)) + special for pre_tokens, special in self.parts(text)])
 
     def parts(self, text: str) -> Iterator[tuple[list[str], bytes]]:
         """The pre-tokens before each special string and at the end, with the special string's id."""
@@ -99,7 +95,7 @@ def _encoded(documents: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), AT_ONCE):
                 part = batch.slice(start, AT_ONCE)
-                ids = pa.array([i + end for i in encoder.encode([t or "" for t in part.column("text").to_pylist()])], pa.binary())
+                ids = pa.array([encoder.encode(t or "") + end for t in part.column("text").to_pylist()], pa.binary())
                 sizes = np.array([len(i.as_buffer()) for i in ids], np.int64) // ID_BYTES
                 before = total + np.cumsum(sizes) - sizes
                 total += int(sizes.sum())
