@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from vitrine.plans import captures as C
 from vitrine.plans import lists as L
+from vitrine.plans.capture_store import capture_records as stored_records
+from vitrine.plans.capture_store import take_in
 from vitrine.plans.catalog import attach_pages as _attach
 from vitrine.session import work_path
 from vitrine.sources.snapshots import capture_index as _index
@@ -42,6 +44,15 @@ def capture_index(spark: SparkSession, folder: str, out: str | None = None) -> D
     return spark.read.parquet(out)
 
 
+def capture_records(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Bring the table of extracted records at ``out`` up to date, and return the record of every capture.
+
+    A run on an ``out`` of an earlier one reads only the days that have arrived since."""
+    out = out or work_path(spark, "capture_records")
+    take_in(snapshots(spark, folder), out)
+    return stored_records(spark, out)
+
+
 def attach_pages(spark: SparkSession, folder: str) -> DataFrame:
     a = _attach(ingest_url_lists(spark, folder), snapshots(spark, folder))
     return a.select("file_id", "position", "url", "snapshot_id", "captured_at")

@@ -16,11 +16,12 @@ Entries are independent: an error at one position never stops the rest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators.product import JSON_KEYS, RECORD_FIELDS, ProductRules, parse_product_pages
-from vitrine.operators.quality import first_missing_required, outcome
+from vitrine.operators.quality import BROKEN_FLAGS, first_missing_required, outcome
+from vitrine.plans.capture_store import stored_captures, with_fields
 from vitrine.session import cut_lineage
 from vitrine.sources.snapshots import latest_usable_per_url
 from vitrine.sources.url_lists import frontier_with_files, ingest_url_lists
@@ -73,10 +74,13 @@ def file_key_expr():
     )
 
 
-def _chosen_pages(attached: DataFrame, snapshots: DataFrame) -> DataFrame:
+def chosen_fields(attached: DataFrame, snapshots: DataFrame, rules: ProductRules | None = None) -> DataFrame:
+    """The product fields of the captures that ``attached`` names, one row per capture; other pages are not parsed."""
     usable = snapshots.where(F.col("html").isNotNull()).select("snapshot_id", "url", "html")
     ids = attached.where(F.col("snapshot_id").isNotNull()).select("snapshot_id").distinct()
-    return usable.join(ids, "snapshot_id", "left_semi")
+    pages = usable.join(ids, "snapshot_id", "left_semi")
+    # Re-delivered copies parse to identical rows; keep one per capture.
+    return parse_product_pages(pages, rules, partitions_like=snapshots).dropDuplicates(["snapshot_id"]).drop("url")
 
 
 def catalog_records(
@@ -90,39 +94,49 @@ def catalog_records(
     Columns: see :data:`RECORD_COLUMNS`, plus ``captured_at`` and the
     ``*_broken`` flags, ``review_rows`` and ``review_dates`` for reports."""
     attached = attach_pages(frontier, snapshots)
-    pages = _chosen_pages(attached, snapshots)
-    parsed = (
-        parse_product_pages(pages, rules, partitions_like=snapshots)
-        # Re-delivered copies parse to identical rows; keep one per capture.
-        .dropDuplicates(["snapshot_id"])
-        .withColumn("page", F.col("snapshot_id").cast("string"))
-        .drop("url", "snapshot_id")
-    )
+    return gated_records(attached, chosen_fields(attached, snapshots, rules), profiles)
+
+
+def gated_records(attached: DataFrame, fields: DataFrame, profiles: DataFrame, file_key: Column | None = None) -> DataFrame:
+    """Outcome, reason and file key of every entry of ``attached``, whose ``snapshot_id`` names its capture.
+
+    ``fields`` has one row per capture: the record fields, their ``*_broken`` flags and any columns for reports."""
+    parsed = fields.withColumn("page", F.col("snapshot_id").cast("string")).drop("snapshot_id")
     prof = profiles.select("category", "required", "out_dir", "file_prefix")
     # Entries without a capture find no page; a key of their own keeps them from meeting in one task.
     page = F.coalesce(F.col("snapshot_id").cast("string"), F.concat_ws(" ", F.lit("none for"), "file_id", "position"))
     rec = attached.withColumn("page", page).join(parsed, "page", "left").join(prof, "category", "left")
     captured = F.col("snapshot_id").isNotNull()
     status, reason = outcome(captured, first_missing_required("required"))
+    more = ["technical_broken", "additional_broken", "reviews_broken", "review_rows", "review_dates"]
     return rec.select(
         "file_id",
         "position",
         "category",
         "url",
         "snapshot_id",
-        file_key_expr().alias("file_key"),
+        (file_key_expr() if file_key is None else file_key).alias("file_key"),
         status.alias("status"),
         reason.alias("reason"),
         *RECORD_FIELDS,
         "captured_at",
-        "technical_broken",
-        "additional_broken",
-        "reviews_broken",
-        "review_rows",
-        "review_dates",
+        *[c for c in more if c in fields.columns],
     )
 
 
+def stored_catalog(frontier: DataFrame, profiles: DataFrame, table: str) -> DataFrame:
+    """The records of :func:`build_catalog` from a table of stored capture records, without reading a page."""
+    spark = frontier.sparkSession
+    captures = stored_captures(spark, table)
+    latest = captures.groupBy("url").agg(F.max(F.struct("captured_at", "snapshot_id", "extracted_from")).alias("k")).select("url", "k.*")
+    attached = frontier.join(latest, "url", "left")
+    chosen = attached.where("snapshot_id is not null").select("snapshot_id", "extracted_from").distinct()
+    fields = with_fields(spark, table, chosen).drop("extracted_from")
+    # Broken tables and reviews are stored as NULL; whole ones are never NULL.
+    broken = [F.col(field).isNull().alias(flag) for field, flag in BROKEN_FLAGS]
+    return gated_records(attached, fields.select("*", *broken), profiles).select(*RECORD_COLUMNS)
+
+
 def build_catalog(
     url_list_files: DataFrame,
     snapshots: DataFrame,
