@@ -4,7 +4,7 @@ Pages, links and profiles are made up for the test."""
 
 from datetime import datetime
 
-from vitrine.jobs.catalog import discovered_catalog
+from vitrine.jobs.catalog import catalog_from_search
 from vitrine.plans import discovery as D
 
 ORIGIN = "https://shop.example"
@@ -87,14 +87,18 @@ def test_link_counts_have_totals_and_zeros(spark):
 
 def test_from_search_pages_to_records_through_written_lists(spark, tmp_path):
     profiles, search = tables(spark)
-    products = spark.createDataFrame(
-        [(10, MOBILE[0], datetime(2026, 3, 5), 200, PRODUCT), (11, FRIDGE, datetime(2026, 3, 5), 200, PRODUCT)],
-        "snapshot_id bigint, url string, captured_at timestamp, http_status int, html string",
-    )
+    # Captured under another slug, rank and query than the search results name.
+    elsewhere = MOBILE[0].replace("/dp/", "-renamed/dp/").split("/ref=")[0] + "/ref=sr_1_77?x=1"
+    captures = [(9, MOBILE[0], datetime(2026, 3, 4), 200, None), (10, elsewhere, datetime(2026, 3, 5), 200, PRODUCT), (11, FRIDGE, datetime(2026, 3, 5), 200, PRODUCT)]
+    products = spark.createDataFrame(captures, "snapshot_id bigint, url string, captured_at timestamp, http_status int, html string")
     for name, table in {"shop_profiles": profiles, "search_snapshots": search, "product_snapshots": products}.items():
         table.write.parquet(f"{tmp_path}/{name}.parquet")
-    records = discovered_catalog(spark, str(tmp_path), f"{tmp_path}/lists").collect()
-    assert sorted((r.category, r.position, r.status, r.full_name) for r in records) == [
-        ("fridge", 1, "ok", "Widget"), ("mobile", 1, "ok", "Widget"), ("mobile", 2, "missing_page", None), ("mobile", 3, "ok", "Widget"),
+    out = f"{tmp_path}/out"
+    records = catalog_from_search(spark, str(tmp_path), out).collect()
+    assert sorted((r.category, r.position, r.status, r.snapshot_id, r.full_name) for r in records) == [
+        ("fridge", 1, "ok", 11, "Widget"), ("mobile", 1, "ok", 10, "Widget"), ("mobile", 2, "missing_page", None, None), ("mobile", 3, "ok", 10, "Widget"),
     ]
-    assert all(r.file_key.startswith("file:") and r.file_key.endswith(f"-{r.position}.json") for r in records)
+    assert {r.file_key for r in records if r.category == "fridge"} == {"fridge/fri-1.json"}
+    assert spark.read.text(f"{out}/products").count() == 3 and spark.read.parquet(f"{out}/quarantine").count() == 1
+    report = {r.category: (r.n_urls, r.n_ok, r.n_missing) for r in spark.read.parquet(f"{out}/report").collect()}
+    assert report == {"fridge": (1, 1, 0), "mobile": (3, 2, 1)}

@@ -22,6 +22,12 @@ def product_id(url: Column | str) -> Column:
     return F.when((pos > 0) & cand.rlike(r"^[0-9A-Z]{10}$"), cand)
 
 
+def canonical_product_url(url: Column | str, origin: str) -> Column:
+    """``<origin>/dp/<product id>`` for any product URL on the shop's host, so that slugs, ranks and queries don't matter."""
+    pid = product_id(url)
+    return F.when((host(url) == origin.split("://", 1)[-1].lower()) & pid.isNotNull(), F.concat(F.lit(f"{origin}/dp/"), pid))
+
+
 def split_product_url(url: Column | str) -> tuple[Column, Column, Column]:
     """(slug, product_id, rank) of a product URL; all NULL when it has another shape."""
     u = _col(url)
@@ -65,7 +71,9 @@ def resolve(ref: Column, base: Column) -> Column:
 
     Absolute references stay; '//host/x' takes the page scheme, '/x' the page
     origin, '?q' and '#f' the page path, and anything else the page's folder.
-    A missing reference gives ''."""
+    A missing reference gives ''.  White space and control characters around a reference don't count,
+    nor do tabs and line breaks inside it."""
+    ref = F.btrim(F.translate(ref, "\t\n\r", ""), F.lit("".join(map(chr, range(33)))))
     scheme = F.regexp_extract(base, r"^([A-Za-z][A-Za-z0-9+.-]*):", 1)
     origin = F.regexp_extract(base, r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)", 1)
     no_frag = F.regexp_extract(base, r"^([^#]*)", 1)

@@ -98,7 +98,7 @@ def html_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def canonical_product_urls(spark: SparkSession, folder: str) -> DataFrame:
     origin = shop_origin(read_table(spark, folder, "shop_profiles"))
     return L.canonical_product_urls(
-        ingest_url_lists(spark, folder), snapshots(spark, folder), shop_host(origin), origin
+        ingest_url_lists(spark, folder), snapshots(spark, folder), origin
     )
 
 

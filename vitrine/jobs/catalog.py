@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,12 @@ from vitrine.operators.quality import first_missing_required
 from vitrine.plans import captures as C
 from vitrine.plans import catalog as K
 from vitrine.plans import products as P
+from vitrine.plans.capture_store import take_in
+from vitrine.plans.catalog_diff import changed_records, write_changes
 from vitrine.session import cut_lineage, work_path
 from vitrine.sources.tables import read_table
 from vitrine.sources.url_lists import read_list_files
+from vitrine.jobs.captures import shop_origin
 from vitrine.jobs.discovery import discover_and_write
 from vitrine.jobs.lists import frontier
 
@@ -42,16 +47,33 @@ def run_catalog(spark: SparkSession, folder: str, out: str | None = None) -> Dat
     )
 
 
-def discovered_catalog(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """From search pages to product records: write every category's discovered list under ``out``, and
-    build the catalog of the list files that stand there."""
-    out = out or work_path(spark, "discovered_lists")
-    discover_and_write(spark, folder, out)
-    return K.build_catalog(
-        read_list_files(spark, out),
-        read_table(spark, folder, "product_snapshots"),
-        read_table(spark, folder, "shop_profiles"),
-    )
+def incremental_catalog(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """The catalog from the stored capture records at ``table``, after they are brought up to date.
+
+    Run on the same ``table`` each day, it extracts only that day's new pages."""
+    table = table or work_path(spark, "capture_records")
+    take_in(read_table(spark, folder, "product_snapshots"), table)
+    return K.stored_catalog(frontier(spark, folder), read_table(spark, folder, "shop_profiles"), table)
+
+
+def catalog_from_search(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """From search keywords to product records: write each category's discovered list under ``out/lists``,
+    and publish the catalog of the files that stand there under ``out``."""
+    out = out or work_path(spark, "search_catalog")
+    discover_and_write(spark, folder, f"{out}/lists")
+    profiles = read_table(spark, folder, "shop_profiles")
+    snapshots = read_table(spark, folder, "product_snapshots")
+    records = K.run_search_catalog(read_list_files(spark, f"{out}/lists"), snapshots, profiles, shop_origin(profiles), out)
+    return records.drop("file_id")
+
+
+def catalog_diff(spark: SparkSession, folder: str, out: str | None = None, since: datetime = datetime(2026, 6, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """What has changed in the catalog since a run at ``since``; the records to publish go to ``out``."""
+    out = out or work_path(spark, "catalog_diff")
+    lists, snapshots, profiles = (read_table(spark, folder, t) for t in ("url_list_files", "product_snapshots", "shop_profiles"))
+    changes = cut_lineage(changed_records(lists, snapshots, profiles, since), "changes")
+    write_changes(changes, out)
+    return changes.select("category", "file_id", "position", "file_key", "change", "fields", "previous_snapshot_id", "snapshot_id")
 
 
 def require_fields(spark: SparkSession, folder: str) -> DataFrame:

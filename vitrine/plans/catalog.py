@@ -19,11 +19,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.urls import canonical_product_url
 from vitrine.operators.product import JSON_KEYS, RECORD_FIELDS, ProductRules, parse_product_pages
 from vitrine.operators.quality import BROKEN_FLAGS, first_missing_required, outcome
 from vitrine.plans.capture_store import stored_captures, with_fields
 from vitrine.session import cut_lineage
-from vitrine.sources.snapshots import latest_usable_per_url
+from vitrine.sources.snapshots import latest_key, latest_usable_per_url
 from vitrine.sources.url_lists import frontier_with_files, ingest_url_lists
 
 RECORD_COLUMNS = (
@@ -48,6 +49,16 @@ def attach_pages(frontier: DataFrame, snapshots: DataFrame) -> DataFrame:
     return frontier.join(latest, "url", "left")
 
 
+def attach_products(frontier: DataFrame, snapshots: DataFrame, origin: str) -> DataFrame:
+    """Frontier rows plus ``snapshot_id, captured_at`` of their product's latest usable capture, under any of its URLs.
+
+    Entries that name no product of the shop have no capture."""
+    usable = snapshots.where(F.col("html").isNotNull()).withColumn("product", canonical_product_url("url", origin))
+    latest = usable.where("product is not null").groupBy("product").agg(F.max(latest_key()).alias("k"))
+    latest = latest.select("product", F.col("k.s").alias("snapshot_id"), F.col("k.t").alias("captured_at"))
+    return frontier.withColumn("product", canonical_product_url("url", origin)).join(latest, "product", "left").drop("product")
+
+
 def file_keys(frontier: DataFrame, profiles: DataFrame) -> DataFrame:
     """``file_key = <list folder>/<out_dir>/<file_prefix>-<position>.json`` for every entry.
 
@@ -195,21 +206,29 @@ def write_products(records: DataFrame, path: str, fmt: str = "json") -> None:
 
     JSON lines omit NULL fields and keep '' and []; the same call writes Parquet."""
     accepted = records.where(F.col("status") == "ok")
-    written = accepted.select("category").distinct()
-    emptied = records.select("category").where("category is not null").distinct().join(written, "category", "left_anti")
-    out = accepted.select(*json_record_columns(accepted), "category")
+    replace_categories(accepted.select(*json_record_columns(accepted), "category"), categories_of(records), path, fmt)
+
+
+def categories_of(records: DataFrame) -> list[str]:
+    return [r.category for r in records.select("category").where("category is not null").distinct().collect()]
+
+
+def replace_categories(rows: DataFrame, categories: list[str], path: str, fmt: str = "parquet") -> None:
+    """Write ``rows`` partitioned by category, in place of what ``path`` holds of these ``categories``.
+
+    A category without any rows left gets an empty folder; others stay as they are."""
+    written = categories_of(rows)
     (
-        out.write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("ignoreNullFields", "true")
         .partitionBy("category")
         .format(fmt)
         .save(path)
     )
-    # A category with no accepted record left gets an empty folder in place of its old records.
-    nothing = accepted.select(*json_record_columns(accepted)).limit(0)
-    for row in emptied.collect():
-        nothing.write.mode("overwrite").format(fmt).save(f"{path}/category={row.category}")
+    nothing = rows.drop("category").limit(0)
+    for category in set(categories) - set(written):
+        nothing.write.mode("overwrite").format(fmt).save(f"{path}/category={category}")
 
 
 def read_written_keys(spark, path: str) -> DataFrame:
@@ -251,18 +270,33 @@ def run_catalog(
     with_files = frontier_with_files(url_list_files, profiles)
     records = cut_lineage(catalog_records(with_files, snapshots, profiles, rules).select(*RECORD_COLUMNS))
     write_products(records, f"{out_path}/products")
-    (
-        records.where(F.col("status") != "ok")
-        .select("file_id", "position", "category", "url", "snapshot_id", "file_key", "status", "reason")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("category")
-        .parquet(f"{out_path}/quarantine")
-    )
+    replace_categories(quarantined(records), categories_of(records), f"{out_path}/quarantine")
     run_report(records).write.mode("overwrite").parquet(f"{out_path}/report")
     return records
 
 
+def quarantined(records: DataFrame) -> DataFrame:
+    """The entries that gave no accepted record, with the reason."""
+    failed = records.where(F.col("status") != "ok")
+    return failed.select("file_id", "position", "category", "url", "snapshot_id", "file_key", "status", "reason")
+
+
+def run_search_catalog(list_files: DataFrame, snapshots: DataFrame, profiles: DataFrame, origin: str, out_path: str) -> DataFrame:
+    """The catalog of lists that discovery wrote, one for each category, published under ``out_path``.
+
+    Search results name products under other slugs and ranks than the captured URLs do, so an entry takes the
+    latest usable capture of its product.  Records, quarantined entries and the report of each category
+    replace those of an earlier run; categories that this run lacks keep theirs.  Returns the records."""
+    attached = attach_products(frontier_with_files(list_files, profiles), snapshots, origin)
+    key = F.concat("out_dir", F.lit("/"), "file_prefix", F.lit("-"), F.col("position").cast("string"), F.lit(".json"))
+    records = cut_lineage(gated_records(attached, chosen_fields(attached, snapshots), profiles, key).select(*RECORD_COLUMNS), "records")
+    categories = categories_of(records)
+    write_products(records, f"{out_path}/products")
+    replace_categories(quarantined(records), categories, f"{out_path}/quarantine")
+    replace_categories(run_report(records).drop("file_id"), categories, f"{out_path}/report")
+    return records
+
+
 # -- restartable runs ------------------------------------------------------------
 
 OUTCOME_SCHEMA = "file_id bigint, position bigint, status string, reason string"

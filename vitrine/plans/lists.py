@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.dates import utc_day
-from vitrine.functions.urls import product_id, split_product_url
+from vitrine.functions.urls import canonical_product_url, product_id, split_product_url
 from vitrine.operators.sequence import previous_in_sequence
 from vitrine.sources.url_lists import list_files
 
@@ -172,14 +172,12 @@ def slice_frontier(frontier: DataFrame, start: int, end: int) -> DataFrame:
     )
 
 
-def canonical_product_urls(frontier: DataFrame, snapshots: DataFrame, shop_host: str, origin: str) -> DataFrame:
+def canonical_product_urls(frontier: DataFrame, snapshots: DataFrame, origin: str) -> DataFrame:
     """Every listed or captured URL mapped to ``<origin>/dp/<product id>`` on the shop host."""
     listed = frontier.where(F.col("url").isNotNull()).select("url").distinct().withColumn("l", F.lit(True))
     captured = snapshots.select("url").distinct().withColumn("c", F.lit(True))
     both = listed.join(captured, "url", "full_outer")
-    pid = product_id("url")
-    host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]*)", 1))
-    canonical = F.when((host == shop_host.lower()) & pid.isNotNull(), F.concat(F.lit(origin + "/dp/"), pid))
+    canonical = canonical_product_url("url", origin)
     source = F.when(F.col("l") & F.col("c"), F.lit("both")).when(F.col("l"), F.lit("list")).otherwise(F.lit("capture"))
     return both.select("url", canonical.alias("canonical"), source.alias("source"))
 
