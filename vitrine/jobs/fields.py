@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.extract import extract, rules_from_table
 from vitrine.plans import captures as C
+from vitrine.plans import prices
 from vitrine.plans.catalog import attach_pages as _attach
-from vitrine.session import spread
+from vitrine.plans.lists import with_ids
+from vitrine.session import spread, work_path
 from vitrine.sources.tables import read_table
-from vitrine.jobs.lists import ingest_url_lists
+from vitrine.jobs.lists import frontier, ingest_url_lists, listed_product_categories
 
 
 def parsed(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,6 +36,26 @@ def extract_first(spark: SparkSession, folder: str) -> DataFrame:
     return C.extract_first(read_table(spark, folder, "product_snapshots"), _rules(spark, folder))
 
 
+def rule_match_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each rule still matches, per day: links on search pages, all other fields on product pages."""
+    rules = _rules(spark, folder)
+    links = [r for r in rules if r.field == "listing_link"]
+    products = C.rule_match_rates(read_table(spark, folder, "product_snapshots"), [r for r in rules if r not in links])
+    return products.unionByName(C.rule_match_rates(read_table(spark, folder, "search_snapshots"), links)) if links else products
+
+
+def price_when_listed(spark: SparkSession, folder: str) -> DataFrame:
+    entries = with_ids(frontier(spark, folder))
+    return prices.price_when_listed(entries, C.priced_captures(parsed(spark, folder)))
+
+
+def price_bands(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Store each day's prices as sketches in the table ``out``, and return the bands of all its days, weeks and months."""
+    out = out or work_path(spark, "daily_prices")
+    prices.store_daily_prices(C.price_history(parsed(spark, folder)), listed_product_categories(spark, folder), out)
+    return prices.price_bands(spark, out)
+
+
 def extract_all(spark: SparkSession, folder: str) -> DataFrame:
     return C.extract_all(read_table(spark, folder, "product_snapshots"), _rules(spark, folder))
 

@@ -32,7 +32,7 @@ from vitrine.operators import dom
 cloudpickle.register_pickle_by_value(dom)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-EXISTS = "exists"  # internal mode: [''] when the selector matches, [] otherwise
+EXISTS = "exists"  # internal mode: [''] when the selector matches (inside any row element), [] otherwise
 
 
 @dataclass(frozen=True)
@@ -87,6 +87,8 @@ def _values(doc, sel, row, mode, row_cache):
     rows = row_cache.get(row.text)
     if rows is None:
         rows = row_cache[row.text] = row.select(doc)
+    if mode == EXISTS:
+        return [""] if any(sel is None or sel.first(doc, r) is not None for r in rows) else []
     vals = []
     for r in rows:
         e = r if sel is None else sel.first(doc, r)

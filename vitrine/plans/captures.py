@@ -6,6 +6,8 @@ the compact extracted rows rather than on the HTML."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -96,6 +98,21 @@ def extract_records(snapshots: DataFrame, rules: list) -> DataFrame:
     )
 
 
+def rule_match_rates(snapshots: DataFrame, rules: list) -> DataFrame:
+    """``rule_id, day, field, n_pages, n_matched, match_rate``: the share of each day's pages on which a rule finds an element.
+
+    Only whether the selector matches is looked up, not the values.  Captures with an HTTP error don't count;
+    a day on which a rule finds nothing stays, with a rate of 0."""
+    answered = snapshots.where(F.col("html").isNotNull() & (F.coalesce("http_status", F.lit(200)) == 200))
+    marks = [replace(rule, mode=EXISTS) for rule in rules]
+    found = extract(spread(answered.select("snapshot_id", "captured_at", "html")), marks).dropDuplicates(["snapshot_id"])
+    matched = [F.count_if(F.size(F.col("x")[m.column]) > 0).alias(m.column) for m in marks]
+    daily = found.groupBy(utc_day("captured_at").alias("day")).agg(F.count(F.lit(1)).alias("n_pages"), *matched)
+    each = [F.struct(F.lit(m.rule_id).cast("bigint").alias("rule_id"), F.lit(m.field).alias("field"), F.col(m.column).alias("n_matched")) for m in marks]
+    rates = daily.select("day", "n_pages", F.inline(F.array(*each)))
+    return rates.select("rule_id", "day", "field", "n_pages", "n_matched", (F.col("n_matched") / F.col("n_pages")).alias("match_rate"))
+
+
 def clean_title(snapshots: DataFrame) -> DataFrame:
     """``snapshot_id, raw, cleaned`` for the title element's text."""
     rule = Rule(104, "full_name", "#productTitle", "text")
