@@ -138,6 +138,30 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_makes_up_for_very_long_documents(spark):
+    draw = random.Random(8)
+    rows = [(i, " w" * (draw.randrange(20, 400) if i % 50 else 9_000), f"s{i % 5}") for i in range(400)]
+    for r in mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).groupBy("source").agg(
+        F.sum("taken").alias("taken"), F.first("target").alias("target")
+    ).collect():
+        assert abs(r.taken - r.target) <= 20
+
+
+def test_rows_without_ids_of_their_own_keep_their_own_fate(spark):
+    rows = [(None, prose(600 + i, 30), "a") for i in range(20)] + [(1, prose(700, 30), "a"), (1, prose(701, 30), "a"), (1, prose(701, 30), "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    # One source and a share of one: every document is taken once, and some again.
+    assert {r.text for r in mixing.mixed_documents(docs).collect()} == {t for _, t, _ in rows}
+    left = sorted(r.text for r in shingle_join.one_of_each(docs).collect())
+    assert left == sorted({t for _, t, _ in rows})
+
+
+def test_labels_without_a_telling_word_give_a_model(spark):
+    rows = [(i, f"{prose(800 + i, 9)}", int(i < 4)) for i in range(8)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert len({r.toxicity for r in toxicity.score(table, toxicity.fit(table, table)).collect()}) == 1
+
+
 def test_mixed_documents_keep_columns_whose_names_clash(documents):
     assert mixing.mixed_documents(documents).columns == documents.columns
 

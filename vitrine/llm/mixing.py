@@ -4,7 +4,7 @@ Every document of a source starts with the same inclusion probability.  Probabil
 move along directions that change neither the expected number of documents nor that of
 words, until they reach 0 or 1.  Each block of documents does so on its own and leaves at most
 two undecided; those of all blocks go on together, so that in the end only two documents of a
-source are settled by chance.
+source are settled by chance, and a few others are traded to make up for their words.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from vitrine.llm.tasks import map_groups, packed
+from vitrine.llm.tasks import map_groups, numbered
 from vitrine.session import cut_lineage
 
 #: Documents that one task balances at a time.
@@ -70,16 +70,20 @@ def balance(sizes: np.ndarray, chances: np.ndarray, draw: np.random.Generator) -
     return np.array(chances)
 
 
-def land(chances: np.ndarray, draw: np.random.Generator) -> np.ndarray:
-    """Settle the last few documents: keep the expected number of documents, then draw the last one."""
-    chances = chances.tolist()
-    held = [i for i, c in enumerate(chances) if 0 < c < 1]
-    while len(held) > 1:
-        _step(chances, held[:2], (1.0, -1.0), draw)
-        held = [k for k in held if 0 < chances[k] < 1]
-    for k in held:
-        chances[k] = float(draw.random() < chances[k])
-    return np.array(chances)
+def land(sizes: np.ndarray, chances: np.ndarray, words: float, draw: np.random.Generator) -> np.ndarray:
+    """Settle the last few documents by chance, then trade documents until their ``words`` are right.
+
+    What the last ones are off by, mostly because a very long document is among them, is made up by the
+    document that comes nearest to it, and so on, until no document would bring the total closer."""
+    taken = np.where((chances > 0) & (chances < 1), draw.random(len(chances)) < chances, chances > 0.5)
+    while len(sizes):
+        missing = words - sizes[taken].sum()
+        fits = np.where((taken == (missing < 0)) & (sizes > 0), abs(abs(missing) - sizes), np.inf)
+        best = int(np.argmin(fits))
+        if fits[best] >= abs(missing):
+            break
+        taken[best] = not taken[best]
+    return taken.astype(float)
 
 
 def _step(chances: list[float], held: list[int], direction: tuple[float, ...], draw: np.random.Generator) -> None:
@@ -142,9 +146,10 @@ def _balanced(units: DataFrame, blocks: int, level: int) -> DataFrame:
     def run(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("order", "ascending"), ("doc_id", "ascending"), ("size", "ascending")])
         draw = np.random.default_rng([level, rows.column("order")[0].as_py() & 0xFFFFFFFF])
-        chances = balance(rows.column("size").to_numpy(), rows.column("chance").to_numpy(), draw)
+        sizes, asked = rows.column("size").to_numpy(), rows.column("chance").to_numpy()
+        chances = balance(sizes, asked, draw)
         if last:
-            chances = land(chances, draw)
+            chances = land(sizes, chances, float(sizes @ asked), draw)
         return rows.select(columns[:-1]).append_column("chance", pa.array(chances, pa.float64()))
 
     columns = ["doc_id", "source", "size", "source_size", "target", "whole", "chance"]
@@ -161,10 +166,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
-    """The documents that the mix takes, each as often as it does."""
-    copies = mix_sources(documents).where("copies > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("copies"))
-    return (
-        packed(documents, "doc_id").join(copies, F.col("doc_id") == F.col("taken_id"))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-        .select("document.*")
-    )
+    """The documents that the mix takes, each as often as it does; missing and repeated ids don't matter."""
+    rows = numbered(documents)
+    mixed = mix_sources(rows.select(F.col("row").alias("doc_id"), "document.text", "document.source"))
+    copies = mixed.where("copies > 0").select(F.col("doc_id").alias("row"), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return rows.join(copies, "row").select("document.*")

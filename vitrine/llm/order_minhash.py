@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 #: Words in a k-mer.
 K = 2
-#: Low bits of a packed value hold a word's place in its text (texts of up to 33 million words); the
-#: 38 bits above hold a hash, whose first 6 choose the bin.
+#: Low bits of a packed value hold a word's place in its text (all words after the first 33 million share
+#: the last place); the 38 bits above hold a hash, whose first 6 choose the bin.
 PLACE_BITS = 25
 PLACE = (1 << PLACE_BITS) - 1
 BIN_SHIFT = PLACE_BITS + 32
@@ -24,7 +24,7 @@ MOST_BLOCKS = 4096
 
 
 def _packed(value: Column, place: Column) -> Column:
-    return F.shiftleft(F.shiftrightunsigned(value, 64 - 38), PLACE_BITS).bitwiseOR(place)
+    return F.shiftleft(F.shiftrightunsigned(value, 64 - 38), PLACE_BITS).bitwiseOR(F.least(place, F.lit(PLACE)))
 
 
 def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:

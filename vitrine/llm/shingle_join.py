@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm import words
 from vitrine.llm.components import components
-from vitrine.llm.tasks import map_batches, map_groups, packed
+from vitrine.llm.tasks import map_batches, map_groups, numbered
 from vitrine.session import cut_lineage
 
 #: Minimum hashes in a band.
@@ -174,6 +174,10 @@ def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_of_each(documents: DataFrame) -> DataFrame:
-    """``documents`` with one document of each group of similar ones, the smallest id; all columns stay."""
-    others = cut_lineage(similar_documents(documents).where("component_id != doc_id").select(F.col("doc_id").alias("other_id")).distinct(), "others")
-    return packed(documents, "doc_id").join(others, F.col("doc_id") == F.col("other_id"), "left_anti").select("document.*")
+    """``documents`` with one document of each group of similar ones, the first as they are stored; all columns stay.
+
+    Missing and repeated ids don't matter, and of repeated rows one stays.  Texts without words all stay."""
+    rows = numbered(documents)
+    similar = similar_documents(rows.select(F.col("row").alias("doc_id"), "document.text"))
+    others = cut_lineage(similar.where("component_id != doc_id").select(F.col("doc_id").alias("row")), "others")
+    return rows.join(others, "row", "left_anti").select("document.*")

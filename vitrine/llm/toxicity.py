@@ -23,8 +23,6 @@ from vitrine.session import cut_lineage
 
 #: Labelled documents from which the lexicon and the score's scale are fitted, at most.
 SAMPLE = 20_000
-#: Lexicon entries and exceptions kept, at most: the most telling ones.
-ENTRIES = 5_000
 #: Cyrillic and Greek letters that look like Latin ones, and digits and signs that stand in for letters.
 LOOKALIKES = {
     "а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "х": "x", "у": "y", "і": "i", "ј": "j", "ѕ": "s", "ԁ": "d",
@@ -89,7 +87,7 @@ def _lexicon(labelled: DataFrame, toxic: int, clean: int) -> dict[str, float]:
     )
     weight = F.log((F.col("contexts") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
     telling = counts.where("contexts >= 6").withColumn("weight", weight).where("weight >= 3.5")
-    rows = telling.orderBy(F.desc("contexts"), "entry").limit(ENTRIES).collect()
+    rows = telling.collect()  # words of the labelled documents, of which there are at most SAMPLE
     weights: dict[str, float] = {}
     for row in sorted(rows, key=lambda r: (len(r.entry.strip()), r.entry)):
         # A word whose beginning is already an entry would count twice.
@@ -100,6 +98,8 @@ def _lexicon(labelled: DataFrame, toxic: int, clean: int) -> dict[str, float]:
 
 def _exceptions(labelled: DataFrame, weights: dict[str, float]) -> dict[str, float]:
     """Two-word phrases with an entry that only documents without toxicity use."""
+    if not weights:
+        return {}
 
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         automaton = _automaton(weights)
@@ -127,7 +127,7 @@ def _exceptions(labelled: DataFrame, weights: dict[str, float]) -> dict[str, flo
     harmless = found.groupBy("phrase").agg(
         F.sum(F.col("uses") * (1 - F.col("toxic"))).alias("clean"), F.sum(F.col("uses") * F.col("toxic")).alias("bad"), F.min("entry").alias("entry")
     )
-    rows = harmless.where("clean >= 3 and bad = 0").orderBy(F.desc("clean"), "phrase").limit(ENTRIES).collect()
+    rows = harmless.where("clean >= 3 and bad = 0").collect()
     return {r.phrase: -weights[r.entry] for r in rows}
 
 
@@ -172,7 +172,7 @@ def fit(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn lexicon, exceptions and scale from ``documents`` (``doc_id, text``) and ``labels`` (``doc_id, toxic``).
 
     At most ``SAMPLE`` labelled rows take part, chosen by a hash of their id.  Null labels do not
-    count; without labels of both kinds the model scores every text 0."""
+    count; without labels of both kinds the model scores every text 0, and without any telling word all texts alike."""
     chosen = (
         labels.where("toxic is not null")
         .select(F.col("doc_id").alias("labelled_id"), F.col("toxic").cast("int").alias("toxic"))
