@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.extract import extract, rules_from_table
 from vitrine.plans import captures as C
-from vitrine.plans import prices
+from vitrine.plans import prices, recapture
 from vitrine.plans.catalog import attach_pages as _attach
 from vitrine.plans.lists import with_ids
-from vitrine.session import spread, work_path
+from vitrine.session import cut_lineage, spread, work_path
 from vitrine.sources.tables import read_table
 from vitrine.jobs.lists import frontier, ingest_url_lists, listed_product_categories
 
@@ -49,6 +49,13 @@ def price_when_listed(spark: SparkSession, folder: str) -> DataFrame:
     return prices.price_when_listed(entries, C.priced_captures(parsed(spark, folder)))
 
 
+def recapture_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to visit each listed product so that its stored price stays right, at one visit a week on average."""
+    products = with_ids(ingest_url_lists(spark, folder)).where("product_id is not null").select("product_id").distinct()
+    intervals = cut_lineage(recapture.price_intervals(C.priced_captures(parsed(spark, folder))), "intervals")
+    return recapture.recapture_plan(recapture.change_rates(products, intervals))
+
+
 def price_bands(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Store each day's prices as sketches in the table ``out``, and return the bands of all its days, weeks and months."""
     out = out or work_path(spark, "daily_prices")
