@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from vitrine.plans import catalog as K
+from vitrine.sources.snapshots import capture_index
 from vitrine.sources.url_lists import frontier_with_files
 
 STANDARD = ["final_price", "full_name", "description"]
@@ -80,6 +81,18 @@ def test_outcomes_and_precedence(spark):
     }
 
 
+def test_the_stored_index_chooses_the_same_captures(spark, tmp_path):
+    profiles, lists, snaps = tables(spark)
+    for name, table in {"pages": snaps, "index": capture_index(snaps.withColumn("received_at", F.col("captured_at")))}.items():
+        table.write.parquet(f"{tmp_path}/{name}")
+    pages, index = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("pages", "index"))
+    frontier = frontier_with_files(lists, profiles)
+    got = K.catalog_records(frontier, pages, profiles, index=index)
+    assert sorted(map(str, got.collect())) == sorted(map(str, records(spark).collect()))
+    scans = [line for line in K.attach_pages(frontier, index)._jdf.queryExecution().toString().splitlines() if "ReadSchema" in line]
+    assert scans and not any("html:string" in line for line in scans)
+
+
 def test_file_keys_leave_gaps(spark):
     keys = {(r.file_id, r.position): r.file_key for r in records(spark).collect()}
     assert keys[(1, 3)] == "lists/run=1/mobile/mob-3.json"

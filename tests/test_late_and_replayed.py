@@ -45,7 +45,7 @@ def test_a_capture_that_arrives_hours_late_passes(spark, tmp_path):
 
 def test_dot_segments_are_carried_out(spark):
     base = "https://shop.example/a/b/page.html?q=1"
-    cases = {"../x.jpg": "/a/x.jpg", "./x.jpg": "/a/b/x.jpg", "../../../x.jpg": "/x.jpg", "/c/../d/./e?f=../g": "/d/e?f=../g", "..": "/a/", "y.jpg": "/a/b/y.jpg"}
+    cases = {"../x.jpg": "/a/x.jpg", "./x.jpg": "/a/b/x.jpg", "../../../x.jpg": "/x.jpg", "/c/../d/./e?f=../g": "/d/e?f=../g", "..": "/a/", "y.jpg": "/a/b/y.jpg", " \n/z z.jpg\t ": "/z z.jpg"}
     rows = spark.createDataFrame([(r,) for r in cases], "ref string").select("ref", resolve(F.col("ref"), F.lit(base)).alias("url"))
     assert {r.ref: r.url for r in rows.collect()} == {k: f"https://shop.example{v}" for k, v in cases.items()}
 

@@ -34,9 +34,11 @@ def build_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return records(spark, folder).select(*K.RECORD_COLUMNS)
 
 
-def run_catalog(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def run_catalog(spark: SparkSession, folder: str, out: str | None = None, index: str | None = None) -> DataFrame:
     """The full catalog run with all its outputs under ``out`` (see
-    :func:`vitrine.plans.catalog.run_catalog`); returns the records."""
+    :func:`vitrine.plans.catalog.run_catalog`); returns the records.
+
+    ``index`` names the table that the ``capture_index`` job has written for these captures, if there is one."""
     out = out or work_path(spark, "catalog")
     return K.run_catalog(
         spark,
@@ -44,6 +46,7 @@ def run_catalog(spark: SparkSession, folder: str, out: str | None = None) -> Dat
         read_table(spark, folder, "product_snapshots"),
         read_table(spark, folder, "shop_profiles"),
         out,
+        index=spark.read.parquet(index) if index else None,
     )
 
 

@@ -44,8 +44,9 @@ def attach_pages(frontier: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Frontier rows plus ``snapshot_id, captured_at`` of their URL's latest usable capture.
 
     Entries with a NULL url or no usable capture keep their row with NULLs;
-    the capture side has one row per URL, so rows never multiply."""
-    latest = latest_usable_per_url(snapshots.select("url", "captured_at", "snapshot_id", "html"))
+    the capture side has one row per URL, so rows never multiply.  ``snapshots`` may also be
+    their stored index; then no page is read to choose among them."""
+    latest = latest_usable_per_url(snapshots)
     return frontier.join(latest, "url", "left")
 
 
@@ -99,12 +100,15 @@ def catalog_records(
     snapshots: DataFrame,
     profiles: DataFrame,
     rules: ProductRules | None = None,
+    index: DataFrame | None = None,
 ) -> DataFrame:
     """Gated records for ``frontier(file_id, position, category, url, path)``.
 
+    With the stored ``index`` of the captures only the chosen pages are read, and only to be parsed.
+
     Columns: see :data:`RECORD_COLUMNS`, plus ``captured_at`` and the
     ``*_broken`` flags, ``review_rows`` and ``review_dates`` for reports."""
-    attached = attach_pages(frontier, snapshots)
+    attached = attach_pages(frontier, snapshots if index is None else index)
     return gated_records(attached, chosen_fields(attached, snapshots, rules), profiles)
 
 
@@ -252,6 +256,7 @@ def run_catalog(
     profiles: DataFrame,
     out_path: str,
     rules: ProductRules | None = None,
+    index: DataFrame | None = None,
 ) -> DataFrame:
     """The whole catalog run, writing under ``out_path``:
 
@@ -268,7 +273,7 @@ def run_catalog(
     bad.write.mode("overwrite").parquet(f"{out_path}/lists_quarantine")
     frontier.write.mode("overwrite").parquet(f"{out_path}/frontier")
     with_files = frontier_with_files(url_list_files, profiles)
-    records = cut_lineage(catalog_records(with_files, snapshots, profiles, rules).select(*RECORD_COLUMNS))
+    records = cut_lineage(catalog_records(with_files, snapshots, profiles, rules, index).select(*RECORD_COLUMNS))
     write_products(records, f"{out_path}/products")
     replace_categories(quarantined(records), categories_of(records), f"{out_path}/quarantine")
     run_report(records).write.mode("overwrite").parquet(f"{out_path}/report")

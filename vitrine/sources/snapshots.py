@@ -19,9 +19,11 @@ def latest_key(ts: str = "captured_at", sid: str = "snapshot_id") -> Column:
 
 
 def latest_usable_per_url(snapshots: DataFrame) -> DataFrame:
-    """``url, snapshot_id, captured_at`` of the latest capture with HTML of each exact url."""
+    """``url, snapshot_id, captured_at`` of the latest capture with HTML of each exact url.
+
+    ``snapshots`` may also be their :func:`capture_index`, which tells the same without the pages."""
     return (
-        snapshots.where(F.col("html").isNotNull())
+        snapshots.where("has_html" if "has_html" in snapshots.columns else F.col("html").isNotNull())
         .groupBy("url")
         .agg(F.max(latest_key()).alias("k"))
         .select("url", F.col("k.s").alias("snapshot_id"), F.col("k.t").alias("captured_at"))
