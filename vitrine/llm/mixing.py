@@ -166,7 +166,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
-    """The documents that the mix takes, each as often as it does; missing and repeated ids don't matter."""
+    """The documents that the mix takes, each as often as it does; missing and repeated ids don't matter.
+
+    ``documents`` is a stored table, which is read twice."""
     rows = numbered(documents)
     mixed = mix_sources(rows.select(F.col("row").alias("doc_id"), "document.text", "document.source"))
     copies = mixed.where("copies > 0").select(F.col("doc_id").alias("row"), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))

@@ -176,7 +176,8 @@ def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
 def one_of_each(documents: DataFrame) -> DataFrame:
     """``documents`` with one document of each group of similar ones, the first as they are stored; all columns stay.
 
-    Missing and repeated ids don't matter, and of repeated rows one stays.  Texts without words all stay."""
+    Missing and repeated ids don't matter, and of repeated rows one stays.  Texts without words all stay.
+    ``documents`` is a stored table, which is read twice."""
     rows = numbered(documents)
     similar = similar_documents(rows.select(F.col("row").alias("doc_id"), "document.text"))
     others = cut_lineage(similar.where("component_id != doc_id").select(F.col("doc_id").alias("row")), "others")

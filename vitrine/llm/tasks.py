@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.session import cut_lineage, ship_package
+from vitrine.session import ship_package
 
 #: Rows in an Arrow batch, at most.  Spark's own 10,000 suits numbers; whole texts of so many documents
 #: would be held several times over, by the executor on their way out and back and by its Python workers.
@@ -73,6 +73,6 @@ def packed(documents: DataFrame, *needed: str) -> DataFrame:
 def numbered(documents: DataFrame) -> DataFrame:
     """All columns as the struct ``document``, and ``row``, a number of each row's own.
 
-    Ids of documents can be missing or repeated.  The rows are written once, so that their numbers are the
-    same wherever they are used."""
-    return cut_lineage(packed(documents).withColumn("row", F.monotonically_increasing_id()), "rows")
+    Ids of documents can be missing or repeated.  The number is the row's place in the stored table, so
+    ``documents`` must be read from files as they are: a shuffle could deal its rows otherwise the next time."""
+    return packed(documents).withColumn("row", F.monotonically_increasing_id())
