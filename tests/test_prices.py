@@ -5,6 +5,8 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+import numpy as np
+
 from vitrine.operators.extract import Rule
 from vitrine.plans import prices
 from vitrine.plans.captures import rule_match_rates
@@ -48,6 +50,42 @@ def test_bands_come_from_stored_days(spark, tmp_path):
             assert min(abs(i - math.ceil(q * r.n)) for i in ranks) <= 0.01 * r.n
 
 
+def test_the_index_compares_products_with_themselves(spark):
+    draw, monday = random.Random(7), date(2026, 3, 2)
+    level, trend = {p: draw.uniform(10, 900) for p in range(30)}, [1, 1.1, 0.9, 1.4, 1, 1.2, 1.3]
+    seen = {(p, w) for p in range(30) for w in draw.sample(range(4) if p % 2 else range(4, 7), 2)} | {(50, 0), (51, 6), (52, 5), (52, 4)}
+    days = [(f"p{p}", monday + timedelta(7 * w + d), Decimal(round(level.get(p, 5) * trend[w] * draw.uniform(0.8, 1.2), 2)).quantize(Decimal("0.01"))) for p, w in sorted(seen) for d in (0, 6)]
+    days.append(("p50", monday + timedelta(2), Decimal(0)))
+    categories = [(p, "all") for p in {p for p, _, _ in days}] + [("p52", "one"), ("p50", "one"), ("unseen", "one")]
+
+    def index(days):
+        history = spark.createDataFrame(days, "product_id string, day date, last_amount decimal(14,2)")
+        rows = prices.price_index(history, spark.createDataFrame(categories, "product_id string, category string")).collect()
+        assert len(rows) == len({(r.category, r.week) for r in rows})
+        return {(r.category, (r.week - monday).days // 7): (r.n_products, (r.base_week - monday).days // 7, r.price_index) for r in rows}
+
+    got = index(days)
+    # The same fit with a column for every product and every week but the first of each linked group.
+    cells = sorted(seen)
+    products = sorted({p for p, _ in cells})
+    design, logs = np.zeros((len(cells), len(products) + 7)), np.zeros(len(cells))
+    for row, (p, w) in enumerate(cells):
+        design[row, products.index(p)] = 1
+        design[row, len(products) + w] = w not in (0, 4)
+        own = [float(a) for q, d, a in days if q == f"p{p}" and (d - monday).days // 7 == w and a]
+        logs[row] = math.log(sum(own) / len(own))
+    fitted = np.linalg.lstsq(design, logs)[0][len(products) :]
+    for w in range(7):
+        n, base, value = got["all", w]
+        assert (n, base) == (sum(v == w for _, v in cells), 0 if w < 4 else 4)
+        assert math.isclose(value, 100 * math.exp(fitted[w]), rel_tol=1e-9)
+    assert {w: got["one", w][:2] for w in (0, 4, 5)} == {0: (1, 0), 4: (1, 4), 5: (1, 4)} and len(got) == 10
+    # A product priced in a single week, or one that costs three times as much throughout, moves nothing.
+    changed = index([(p, d, a * 3 if p == "p3" else a) for p, d, a in days if p != "p51"])
+    assert all(math.isclose(changed[k][2], got[k][2], rel_tol=1e-3) for k in got)
+    assert index([]) == {}
+
+
 def test_a_rule_that_stops_matching_shows(spark):
     row = "<table id=t><tr><td class=k>a<tr><td>b</table>"
     pages = [(1, datetime(2026, 3, 1), 200, row + "<h1></h1>"), (1, datetime(2026, 3, 1), 200, row + "<h1></h1>"), (2, datetime(2026, 3, 1), None, row)]

@@ -63,6 +63,11 @@ def price_bands(spark: SparkSession, folder: str, out: str | None = None) -> Dat
     return prices.price_bands(spark, out)
 
 
+def price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """How prices have moved per category and week, each product compared only with itself."""
+    return prices.price_index(C.price_history(parsed(spark, folder)), listed_product_categories(spark, folder))
+
+
 def extract_all(spark: SparkSession, folder: str) -> DataFrame:
     return C.extract_all(read_table(spark, folder, "product_snapshots"), _rules(spark, folder))
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.dates import utc_day
 from vitrine.functions.prices import AMOUNT_TYPE
+from vitrine.session import ship_package
 
 #: Size parameter of the price sketches: ranks are off by about 0.3 percent at most, in some 20 kB.
 SKETCH_K = 1_000
@@ -55,3 +58,51 @@ def price_bands(spark: SparkSession, table: str) -> DataFrame:
     bands = [(F.kll_sketch_get_quantile_bigint("prices", F.lit(q)) / 100).cast(AMOUNT_TYPE).alias(name) for name, q in (("p10", 0.1), ("p50", 0.5), ("p90", 0.9))]
     return merged.select("category", "period", "period_start", "n", *bands)
 
+
+def price_index(history: DataFrame, categories: DataFrame) -> DataFrame:
+    """``category, week, n_products, base_week, price_index``: price levels that a changing assortment doesn't move.
+
+    Each product has a level of its own and each week one for its category, fitted by least squares to the
+    logarithms of the products' mean weekly prices.  The index of a week compares its level with that of ``base_week``,
+    the earliest week to which products priced in both lead, directly or over other weeks.
+
+    Products enter the equations of the weeks only by sums over pairs of weeks, which Spark totals; what is
+    solved for a category has the size of its calendar, however many products it lists."""
+    ship_package(history.sparkSession)
+    weekly = history.where("last_amount > 0").groupBy("product_id", F.trunc("day", "week").alias("week"))
+    price = F.struct("week", F.ln(F.avg(F.col("last_amount").cast("double"))).alias("log"))
+    own = weekly.agg(price.alias("price")).groupBy("product_id").agg(F.sort_array(F.collect_list("price")).alias("prices"))
+    size = F.size("prices")
+    mean = F.aggregate("prices", F.lit(0.0), lambda total, p: total + p["log"]) / size
+
+    def sums(p, i):
+        """A week's distance from the product's mean, then the product's share in linking it to each later week."""
+        cell = lambda week, value: F.struct(p["week"].alias("week"), week.alias("other"), value.alias("value"))
+        later = F.transform(F.slice("prices", i + 2, size), lambda q: cell(q["week"], 1.0 / size))
+        return F.concat(F.array(cell(p["week"], p["log"] - F.col("mean"))), later)
+
+    cells = own.withColumn("mean", mean).select("product_id", F.inline(F.flatten(F.transform("prices", sums))))
+    totals = cells.join(categories, "product_id").groupBy("category", "week", "other").agg(F.sum("value").alias("value"), F.count("*").alias("n"))
+    return totals.groupBy("category").applyInPandas(_week_levels, "category string, week date, n_products long, base_week date, price_index double")
+
+
+def _week_levels(totals: pd.DataFrame) -> pd.DataFrame:
+    """Solve one category's equations, a row for each week."""
+    same = totals["week"] == totals["other"]
+    weeks = totals[same].sort_values("week")
+    place = pd.Series(range(len(weeks)), weeks["week"])
+    links = np.zeros((len(weeks), len(weeks)))
+    links[place[totals["week"][~same]], place[totals["other"][~same]]] = totals["value"][~same]
+    links += links.T
+    base = np.arange(len(weeks))
+    while True:  # the earliest week among the linked ones, until none is earlier
+        earlier = np.minimum(base, np.where(links > 0, base, len(base)).min(1))
+        if (earlier == base).all():
+            break
+        base = earlier
+    free = base != np.arange(len(weeks))
+    equations = np.diag(links.sum(1)) - links
+    level = np.zeros(len(weeks))
+    level[free] = np.linalg.solve(equations[np.ix_(free, free)], weeks["value"].to_numpy()[free])
+    days = weeks["week"].to_numpy()
+    return pd.DataFrame({"category": totals["category"].iloc[0], "week": days, "n_products": weeks["n"].to_numpy(), "base_week": days[base], "price_index": 100 * np.exp(level)})
