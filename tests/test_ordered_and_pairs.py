@@ -13,6 +13,7 @@ from vitrine.plans.products import (
     _pairs_with_jaccard,
     connected_components,
     near_duplicate_titles_approx,
+    product_identity_clusters,
     title_near_duplicates,
 )
 
@@ -88,6 +89,18 @@ def test_near_duplicate_titles_exact_and_approx(spark):
     assert len(approx) >= 0.95 * len(want)
 
 
+def test_equal_and_similar_titles_form_clusters(spark):
+    parsed = _titles(spark)
+    want = {}
+    for a, b, _ in sorted(_brute_pairs(spark, parsed, 0.8)):  # by smallest product, so that labels only spread upwards
+        label = min(want.get(a, a), want.get(b, b))
+        old = {want.get(a, a), want.get(b, b)}
+        want.update({n: label for n in [a, b, *[n for n, o in want.items() if o in old]]})
+    got = product_identity_clusters(parsed.withColumn("images", F.array().cast("array<string>"))).collect()
+    assert want and {r.product_id: r.cluster_id for r in got} == want
+    assert all(r.cluster_size == list(want.values()).count(r.cluster_id) for r in got)
+
+
 def test_connected_components_equal_union_find(spark):
     rnd = random.Random(11)
     nodes = [f"n{i:03d}" for i in range(120)]

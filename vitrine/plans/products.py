@@ -59,10 +59,15 @@ def brand_summary(parsed: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
+def product_images(parsed: DataFrame) -> DataFrame:
+    """``snapshot_id, product_id, image`` for every image that a product's capture shows."""
+    imgs = parsed.select("snapshot_id", product_id("url").alias("product_id"), F.explode("images").alias("image"))
+    return imgs.where(F.col("product_id").isNotNull() & (F.col("image") != ""))
+
+
 def shared_images(parsed: DataFrame) -> DataFrame:
     """Image URLs shown for two or more products."""
-    imgs = parsed.select("snapshot_id", product_id("url").alias("product_id"), F.explode("images").alias("image"))
-    imgs = imgs.where(F.col("product_id").isNotNull() & (F.col("image") != ""))
+    imgs = product_images(parsed)
     # Pre-aggregate to (image, product) and (image, capture) before grouping by image.
     per_product = imgs.select("image", "product_id").distinct()
     prods = per_product.groupBy("image").agg(F.sort_array(F.collect_list("product_id")).alias("products"))
@@ -162,16 +167,40 @@ def _pairs_with_jaccard(t: DataFrame, cands: DataFrame, threshold: float) -> Dat
     )
 
 
+def title_sets(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``product_id, set_id`` of all products with a title, and the distinct word sets as ``product_id, words``.
+
+    A set goes by its smallest product.  However many products share a title, it is compared once."""
+    t = product_titles(parsed).where(F.size("words") > 0)
+    t = cut_lineage(t.select("product_id", F.array_sort("words").alias("words")))
+    sets = cut_lineage(t.groupBy("words").agg(F.min("product_id").alias("product_id")))
+    members = t.join(sets.withColumnRenamed("product_id", "set_id"), "words")
+    return members.select("product_id", "set_id"), sets.select("product_id", "words")
+
+
+def _pairs_of_members(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Pairs of products from pairs of their title sets; products of one set are pairs too."""
+    itself = members.select(F.col("set_id").alias("product_a"), F.col("set_id").alias("product_b"), F.lit(1.0).alias("jaccard")).distinct()
+    sets = pairs.unionByName(itself).withColumnsRenamed({"product_a": "set_a", "product_b": "set_b"})
+    a, b = (members.select(F.col("set_id").alias(f"set_{x}"), F.col("product_id").alias(x)) for x in "ab")
+    both = sets.join(a, "set_a").join(b, "set_b").where("set_a != set_b or a < b")
+    return both.select(F.least("a", "b").alias("product_a"), F.greatest("a", "b").alias("product_b"), "jaccard")
+
+
 def title_near_duplicates(parsed: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Exact near-duplicate title pairs by word-set Jaccard, without comparing all pairs.
+    """Exact near-duplicate title pairs by word-set Jaccard."""
+    members, sets = title_sets(parsed)
+    return _pairs_of_members(similar_sets(sets, threshold), members)
+
+
+def similar_sets(t: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of word sets (``product_id, words``) by their exact Jaccard, without comparing all pairs.
 
     Prefix filtering: order every title's words from rarest to most common;
     two sets with Jaccard >= t must share a word among the first
     ``n - ceil(t * n) + 1`` words of each, so only titles meeting on such a
     rare prefix word become candidates, and a length filter prunes the rest.
     Candidates are then checked exactly."""
-    t = product_titles(parsed).where(F.size("words") > 0)
-    t = cut_lineage(t)
     ex = t.select("product_id", F.explode("words").alias("word"))
     freq = ex.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     ranked = ex.join(freq, "word").groupBy("product_id").agg(
@@ -217,8 +246,7 @@ def near_duplicate_titles_approx(
     candidates.  With 15 bands of 5 a pair at Jaccard 0.8 is found with
     probability 1 - (1 - 0.8^5)^15 > 0.997.  Returned pairs always carry their
     exact Jaccard and always qualify."""
-    t = product_titles(parsed).where(F.size("words") > 0)
-    t = cut_lineage(t)
+    members, t = title_sets(parsed)
     k = bands * rows
     mins = F.transform(
         F.sequence(F.lit(0), F.lit(k - 1)),
@@ -242,7 +270,7 @@ def near_duplicate_titles_approx(
         .select("product_a", "product_b")
         .distinct()
     )
-    return _pairs_with_jaccard(t, cands, threshold)
+    return _pairs_of_members(_pairs_with_jaccard(t, cands, threshold), members)
 
 
 # -- product identity ------------------------------------------------------------
@@ -251,16 +279,15 @@ def near_duplicate_titles_approx(
 def identity_edges(parsed: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Undirected edges ``a < b`` between products sharing an image or a near-identical title.
 
-    An image shown for many products links each of them to the smallest one
-    (a star), which keeps the component and never emits all pairs."""
-    imgs = shared_images(parsed).select(
-        F.col("products")[0].alias("hub"), F.explode(F.slice("products", 2, 1 << 30)).alias("other")
-    )
-    by_image = imgs.select(F.col("hub").alias("a"), F.col("other").alias("b"))
-    by_title = title_near_duplicates(parsed, threshold).select(
-        F.col("product_a").alias("a"), F.col("product_b").alias("b")
-    )
-    return by_image.unionByName(by_title).distinct()
+    All products of an image or of one set of title words are linked to the smallest of them (a star),
+    which keeps the component and never emits all pairs."""
+    images = product_images(parsed).select("image", "product_id").distinct()
+    hubs = images.groupBy("image").agg(F.min("product_id").alias("hub"))
+    members, sets = title_sets(parsed)
+    stars = images.join(hubs, "image").select("hub", "product_id").unionByName(members.select(F.col("set_id").alias("hub"), "product_id"))
+    stars = stars.where("hub != product_id").select(F.col("hub").alias("a"), F.col("product_id").alias("b"))
+    by_title = similar_sets(sets, threshold).select(F.col("product_a").alias("a"), F.col("product_b").alias("b"))
+    return stars.unionByName(by_title).distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
