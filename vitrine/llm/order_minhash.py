@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitrine.session import cut_lineage
+
 #: Words in a k-mer.
 K = 2
 #: Low bits of a packed value hold a word's place in its text (all words after the first 33 million share
@@ -18,9 +20,10 @@ K = 2
 PLACE_BITS = 25
 PLACE = (1 << PLACE_BITS) - 1
 BIN_SHIFT = PLACE_BITS + 32
-#: Text that one task puts next to its neighbours, in bytes, and the number of such blocks at most.
+#: Text that one task puts next to its neighbours, in bytes.
 BLOCK_BYTES = 32 << 20
-MOST_BLOCKS = 4096
+#: So many ranges of ids hold equal numbers of rows; where more blocks are needed, each range is cut evenly by id.
+RANGES = 4096
 
 
 def _packed(value: Column, place: Column) -> Column:
@@ -83,14 +86,15 @@ def readable(codes: str) -> Column:
 def with_next(documents: DataFrame, columns: list[str]) -> DataFrame:
     """``documents`` with ``next_<column>`` of the following row by ``doc_id``; the first row follows the last.
 
-    Rows are dealt into blocks of neighbouring ids, about equal in rows however the ids lie, so that no
-    task sees more than its block.  Each block also receives the first row of the block after it."""
+    Rows are dealt into blocks of neighbouring ids, as many as the texts' size asks for, so that no task
+    sees more than its block.  Each block also receives the first row of the block after it."""
     size = documents.agg(F.sum(F.octet_length("text")).alias("bytes")).first().bytes or 0
-    steps = [1 << k for k in reversed(range(max(1, min(MOST_BLOCKS, size // BLOCK_BYTES)).bit_length()))]
+    wanted = max(1, size // BLOCK_BYTES)
+    steps = [1 << k for k in reversed(range(min(RANGES, wanted).bit_length()))]
     count = 2 * steps[0]
-    cuts = documents.agg(F.percentile_approx("doc_id", [k / count for k in range(1, count)], 100_000).alias("cuts")).first().cuts
-    if cuts is None:
-        cuts = [0] * (count - 1)
+    spread = F.percentile_approx("doc_id", [k / count for k in range(1, count)], 100_000)
+    ids = documents.agg(spread.alias("cuts"), F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).first()
+    cuts = ids.cuts or [0] * (count - 1)
     bounds = F.array(*[F.lit(c) for c in cuts])
     halving = F.array(*[F.lit(s) for s in steps])
     block = F.aggregate(
@@ -98,11 +102,20 @@ def with_next(documents: DataFrame, columns: list[str]) -> DataFrame:
         F.lit(0),
         lambda at, step: at + F.when(F.get(bounds, at + step - 1) <= F.col("doc_id"), step).otherwise(0),
     )
-    placed = documents.withColumn("_block", block)
-    firsts = sorted((r.first, r._block) for r in placed.groupBy("_block").agg(F.min("doc_id").alias("first")).collect() if r.first is not None)
-    guests = [F.when(F.col("doc_id") == first, F.lit(firsts[i - 1][1])) for i, (first, _) in enumerate(firsts)]
-    visits = F.coalesce(*guests) if guests else F.lit(None).cast("int")
-    spots = F.array(F.struct(F.lit(False).alias("guest"), F.col("_block").alias("at")), F.struct(F.lit(True).alias("guest"), visits.alias("at")))
+    placed = documents.withColumn("_block", block.cast("long"))
+    pieces = -(-wanted // count)
+    if pieces > 1:
+        ends = F.array(*[F.lit(float(c)) for c in (ids.least or 0, *cuts, ids.most or 0)])
+        low, high = F.get(ends, F.col("_block").cast("int")), F.get(ends, F.col("_block").cast("int") + 1)
+        piece = F.when(high > low, F.floor((F.col("doc_id").cast("double") - low) / (high - low) * pieces))
+        piece = F.greatest(F.lit(0), F.least(F.coalesce(piece, F.lit(0)), F.lit(pieces - 1)))
+        placed = placed.withColumn("_block", F.col("_block") * pieces + piece)
+    firsts = placed.where("doc_id is not null").groupBy("_block").agg(F.min("doc_id").alias("doc_id"))
+    # One narrow row for each block: which block its first row visits.
+    before = F.coalesce(F.lag("_block").over(Window.orderBy("_block")), F.max("_block").over(Window.partitionBy()))
+    guests = firsts.select("doc_id", before.alias("_visits"))
+    placed = placed.join(cut_lineage(guests, "block_starts"), "doc_id", "left")
+    spots = F.array(F.struct(F.lit(False).alias("guest"), F.col("_block").alias("at")), F.struct(F.lit(True).alias("guest"), F.col("_visits").alias("at")))
     dealt = placed.withColumn("_spot", F.explode(F.filter(spots, lambda s: s["at"].isNotNull())))
     order = Window.partitionBy("_spot.at").orderBy("_spot.guest", "doc_id", F.xxhash64("text"))
     following = [F.lead(c).over(order).alias(f"next_{c}") for c in columns]
