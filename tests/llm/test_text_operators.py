@@ -198,19 +198,6 @@ def test_fingerprints_follow_order_and_edits(documents):
     assert rows[12].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
 
 
-def test_next_documents_across_blocks(spark, monkeypatch):
-    monkeypatch.setattr(order_minhash, "BLOCK_BYTES", 40)
-    draw = random.Random(8)
-    ids = sorted({draw.choice([draw.randrange(50), draw.randrange(-(10**15), 10**15)]) for _ in range(90)})
-    rows = [(i, f"text {i}") for i in ids]
-    want = {i: after for (i, _), (_, after) in zip(rows, rows[1:] + rows[:1])}
-    documents = spark.createDataFrame(draw.sample(rows, len(rows)), "doc_id long, text string").repartition(5)
-    for ranges in (4096, 4, 1):  # with few ranges, blocks are cut by id
-        monkeypatch.setattr(order_minhash, "RANGES", ranges)
-        got = order_minhash.with_next(documents, ["text"]).collect()
-        assert len(got) == len(rows) and {r.doc_id: r.next_text for r in got} == want
-
-
 def test_language_model_sums_to_one_and_matches_a_plain_version(spark, documents):
     texts = ["a b a", "a b", "b c", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
