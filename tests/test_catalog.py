@@ -131,3 +131,12 @@ def test_resume_after_any_stop_equals_a_full_run(spark, tmp_path):
         assert K.resume_catalog(spark, frontier, snaps, profiles, out) == 0  # a finished run writes nothing
         got = sorted(tuple(r) for r in K.read_outcomes(spark, out).collect())
         assert got == want
+
+
+def test_only_the_profiles_are_broadcast(spark):
+    profiles, lists, snaps = tables(spark)
+    records = K.build_catalog(lists, snaps, profiles)
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    keys = [line.split("BroadcastHashJoin ")[1].split("#")[0] for line in plan.splitlines() if "BroadcastHashJoin " in line]
+    assert "[url" not in keys and "[page" not in keys and "SortMergeJoin [page" in plan
+    assert records.count() == 8

@@ -47,7 +47,7 @@ def attach_pages(frontier: DataFrame, snapshots: DataFrame) -> DataFrame:
     the capture side has one row per URL, so rows never multiply.  ``snapshots`` may also be
     their stored index; then no page is read to choose among them."""
     latest = latest_usable_per_url(snapshots)
-    return frontier.join(latest, "url", "left")
+    return frontier.join(latest.hint("merge"), "url", "left")  # as many URLs as there are pages: never sent whole to every task
 
 
 def attach_products(frontier: DataFrame, snapshots: DataFrame, origin: str) -> DataFrame:
@@ -57,7 +57,7 @@ def attach_products(frontier: DataFrame, snapshots: DataFrame, origin: str) -> D
     usable = snapshots.where(F.col("html").isNotNull()).withColumn("product", canonical_product_url("url", origin))
     latest = usable.where("product is not null").groupBy("product").agg(F.max(latest_key()).alias("k"))
     latest = latest.select("product", F.col("k.s").alias("snapshot_id"), F.col("k.t").alias("captured_at"))
-    return frontier.withColumn("product", canonical_product_url("url", origin)).join(latest, "product", "left").drop("product")
+    return frontier.withColumn("product", canonical_product_url("url", origin)).join(latest.hint("merge"), "product", "left").drop("product")
 
 
 def file_keys(frontier: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -120,7 +120,8 @@ def gated_records(attached: DataFrame, fields: DataFrame, profiles: DataFrame, f
     prof = profiles.select("category", "required", "out_dir", "file_prefix")
     # Entries without a capture find no page; a key of their own keeps them from meeting in one task.
     page = F.coalesce(F.col("snapshot_id").cast("string"), F.concat_ws(" ", F.lit("none for"), "file_id", "position"))
-    rec = attached.withColumn("page", page).join(parsed, "page", "left").join(prof, "category", "left")
+    # Spark takes the fields for far smaller than they are, as it goes by the compressed table, and would broadcast them.
+    rec = attached.withColumn("page", page).join(parsed.hint("merge"), "page", "left").join(prof, "category", "left")
     captured = F.col("snapshot_id").isNotNull()
     status, reason = outcome(captured, first_missing_required("required"))
     more = ["technical_broken", "additional_broken", "reviews_broken", "review_rows", "review_dates"]
@@ -144,7 +145,7 @@ def stored_catalog(frontier: DataFrame, profiles: DataFrame, table: str) -> Data
     spark = frontier.sparkSession
     captures = stored_captures(spark, table)
     latest = captures.groupBy("url").agg(F.max(F.struct("captured_at", "snapshot_id", "extracted_from")).alias("k")).select("url", "k.*")
-    attached = frontier.join(latest, "url", "left")
+    attached = frontier.join(latest.hint("merge"), "url", "left")
     chosen = attached.where("snapshot_id is not null").select("snapshot_id", "extracted_from").distinct()
     fields = with_fields(spark, table, chosen).drop("extracted_from")
     # Broken tables and reviews are stored as NULL; whole ones are never NULL.
