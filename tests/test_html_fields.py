@@ -1,11 +1,12 @@
 """Field extraction on small pages built here, including the odd cases."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from vitrine.functions.text import clean_text
 from vitrine.operators import dom
-from vitrine.operators.extract import Rule, extract
+from vitrine.operators.extract import PAGES_AT_ONCE, Rule, _pass, extract
 from vitrine.operators.product import ProductRules, parse_product_pages
 
 # An invented product page with every field.
@@ -197,3 +198,11 @@ def test_parameters_in_attributes_are_not_characters():
     page = dom.parse('<a href="/s?a=1&copy=2&amp;reg=3&regx&notit;&eacute;&lt;">x</a><b title="&copy">&copy=2</b>')
     assert page.elements[0].attrs["href"] == "/s?a=1&copy=2&reg=3&regx&notit;é<"
     assert page.elements[1].attrs["title"] == "©" and page.elements[1].children == ["©=2"]
+
+
+def test_a_task_hands_on_the_values_of_few_pages_at_a_time():
+    pages = pa.record_batch({"id": list(range(120)), "html": [None if i == 60 else f"<b>{i}</b><b>x</b>" for i in range(120)]})
+    found = list(_pass(iter([pages]), [Rule(1, "bold", "b", "text")], "html", ["id"]))
+    assert max(batch.num_rows for batch in found) <= PAGES_AT_ONCE
+    rows = pa.Table.from_batches(found).to_pylist()
+    assert rows == [{"id": i, "x": {"r1": None if i == 60 else [str(i), "x"]}} for i in range(120)]
