@@ -28,3 +28,17 @@ def test_daily_merge_equals_one_fold_and_replays_are_idempotent(spark, tmp_path)
     )
     replayed = merge_current(daily, late_day)
     assert sorted(tuple(r) for r in replayed.select(cols).collect()) == want
+
+
+def test_pages_are_read_once_for_all_days(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(i, f"https://shop.example/x/dp/B00000000{i}", datetime(2026, 3, i + 1), datetime(2026, 3, i + 1), "t", "1") for i in range(4)]
+    captures = spark.createDataFrame(rows, "snapshot_id long, url string, captured_at timestamp, received_at timestamp, full_name string, final_price string")
+    assert merge_current_products(spark, captures.mapInArrow(counted, captures.schema), str(tmp_path / "current")).count() == 4
+    assert read.value == 4
