@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from test_catalog import BROKEN_REVIEW, GOOD, NO_SAVING, tables, url
 from vitrine.operators.product import RECORD_FIELDS
@@ -86,3 +87,12 @@ def test_catalog_from_stored_records_reads_no_pages(spark, tmp_path, parsed):
 def test_without_captures_there_are_no_records(spark, tmp_path):
     S.take_in(captures(spark).limit(0), str(tmp_path))
     assert S.capture_records(spark, str(tmp_path)).count() == 0
+
+
+def test_pages_are_hashed_once_however_many_days_wait(spark, tmp_path, monkeypatch):
+    hashed, index = spark.sparkContext.accumulator(0), S.capture_index
+    counted = F.udf(lambda i: hashed.add(1) or i, "bigint").asNondeterministic()
+    monkeypatch.setattr(S, "capture_index", lambda pages: index(pages.withColumn("snapshot_id", counted("snapshot_id"))))
+    captures(spark).write.parquet(f"{tmp_path}/snapshots")
+    S.take_in(spark.read.parquet(f"{tmp_path}/snapshots"), f"{tmp_path}/table", days_at_once=1)
+    assert hashed.value == 9  # every row that has a page
