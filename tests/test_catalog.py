@@ -3,10 +3,12 @@ written records and restarts.  Pages, lists and URLs are made up for the test.""
 
 import json
 import os
+import re
 from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from vitrine.operators.product import RECORD_FIELDS
 from vitrine.plans import catalog as K
 from vitrine.sources.snapshots import capture_index
 from vitrine.sources.url_lists import frontier_with_files
@@ -140,3 +142,16 @@ def test_only_the_profiles_are_broadcast(spark):
     keys = [line.split("BroadcastHashJoin ")[1].split("#")[0] for line in plan.splitlines() if "BroadcastHashJoin " in line]
     assert "[url" not in keys and "[page" not in keys and "SortMergeJoin [page" in plan
     assert records.count() == 8
+
+
+def test_outcomes_alone_move_no_fields(spark):
+    profiles, lists, snaps = tables(spark)
+    frontier, outcome = frontier_with_files(lists, profiles), ["file_id", "position", "status", "reason"]
+    # The index names capture 11, whose page is gone: such an entry lacks every field.
+    index = capture_index(snaps.withColumn("received_at", F.col("captured_at")))
+    for pages, known in ((snaps, None), (snaps.where("snapshot_id != 11"), index)):
+        got = K.catalog_records(frontier, pages, profiles, index=known, outcomes_only=True).select(outcome)
+        want = K.catalog_records(frontier, pages, profiles, index=known).select(outcome)
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+        moved = set(re.findall(r"first\((\w+)#", got._jdf.queryExecution().optimizedPlan().toString()))
+        assert "missing" in moved and not moved & set(RECORD_FIELDS)

rendered_part_catalog: shuffle names of missing fields, not the fields

Symptom: rendered_part_catalog returns only outcomes, yet shuffled every parsed record field twice.
Evidence: The required-field gate ran after the removal of copies and the join with the list entries, so both carried all ten fields. On 20,000 parts the profiler counted 13.4 MB of shuffle.
Fix: With outcomes_only, catalog_records names the missing fields right after parsing. Spark then drops the fields before the first shuffle. Other callers keep their plan.
Effect: at 1 GB of input CPU 1802 -> 1847 s, shuffle 0.83 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 129 -> 139 s, peak JVM execution memory of a task 176 -> 134 MB; at 6 GB of input CPU 9538 -> 9396 s, shuffle 3.62 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 1226 -> 1228 s, peak JVM execution memory of a task 1066 -> 361 MB; with hot keys, at 1 GB of input CPU 1781 -> 1808 s, shuffle 0.79 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 125 -> 130 s, peak JVM execution memory of a task 176 -> 134 MB.

@@ -23,14 +23,21 @@ def _missing(field: str) -> Column:
     return c.isNull()  # an empty array passes
 
 
-def first_missing_required(required: Column | str = "required") -> Column:
+def missing_fields() -> Column:
+    """Names of the record fields that are missing, in record order."""
+    return F.array_compact(F.array(*[F.when(_missing(f), F.lit(f)) for f in RECORD_FIELDS]))
+
+
+def first_missing_required(required: Column | str = "required", missing: Column | None = None) -> Column:
     """Name of the first record field (in record order) that is required and missing.
 
-    Strings fail when NULL or ''; arrays only when NULL.  NULL when all pass."""
+    Strings fail when NULL or ''; arrays only when NULL.  NULL when all pass.  With ``missing``, the names
+    from :func:`missing_fields`, the fields are not looked at; where it is NULL, all are missing."""
     req = F.col(required) if isinstance(required, str) else required
     expr = None
     for f in RECORD_FIELDS:
-        cond = F.array_contains(req, F.lit(f)) & _missing(f)
+        lacking = _missing(f) if missing is None else F.coalesce(F.array_contains(missing, F.lit(f)), F.lit(True))
+        cond = F.array_contains(req, F.lit(f)) & lacking
         expr = F.when(cond, F.lit(f)) if expr is None else expr.when(cond, F.lit(f))
     return expr
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.urls import canonical_product_url
 from vitrine.operators.product import JSON_KEYS, RECORD_FIELDS, ProductRules, parse_product_pages
-from vitrine.operators.quality import BROKEN_FLAGS, first_missing_required, outcome
+from vitrine.operators.quality import BROKEN_FLAGS, first_missing_required, missing_fields, outcome
 from vitrine.plans.capture_store import stored_captures, with_fields
 from vitrine.session import cut_lineage
 from vitrine.sources.snapshots import latest_key, latest_usable_per_url
@@ -86,13 +86,18 @@ def file_key_expr():
     )
 
 
-def chosen_fields(attached: DataFrame, snapshots: DataFrame, rules: ProductRules | None = None) -> DataFrame:
-    """The product fields of the captures that ``attached`` names, one row per capture; other pages are not parsed."""
+def chosen_fields(attached: DataFrame, snapshots: DataFrame, rules: ProductRules | None = None, name_missing: bool = False) -> DataFrame:
+    """The product fields of the captures that ``attached`` names, one row per capture; other pages are not parsed.
+
+    With ``name_missing``, a column ``missing`` names the fields that a page lacks."""
     usable = snapshots.where(F.col("html").isNotNull()).select("snapshot_id", "url", "html")
     ids = attached.where(F.col("snapshot_id").isNotNull()).select("snapshot_id").distinct()
     pages = usable.join(ids, "snapshot_id", "left_semi")
+    parsed = parse_product_pages(pages, rules, partitions_like=snapshots)
+    if name_missing:  # before the first shuffle of the fields
+        parsed = parsed.withColumn("missing", missing_fields())
     # Re-delivered copies parse to identical rows; keep one per capture.
-    return parse_product_pages(pages, rules, partitions_like=snapshots).dropDuplicates(["snapshot_id"]).drop("url")
+    return parsed.dropDuplicates(["snapshot_id"]).drop("url")
 
 
 def catalog_records(
@@ -101,21 +106,25 @@ def catalog_records(
     profiles: DataFrame,
     rules: ProductRules | None = None,
     index: DataFrame | None = None,
+    outcomes_only: bool = False,
 ) -> DataFrame:
     """Gated records for ``frontier(file_id, position, category, url, path)``.
 
     With the stored ``index`` of the captures only the chosen pages are read, and only to be parsed.
+    ``outcomes_only`` is for callers that select no record fields: Spark then shuffles the names of missing
+    fields in place of the fields.  The records are the same.
 
     Columns: see :data:`RECORD_COLUMNS`, plus ``captured_at`` and the
     ``*_broken`` flags, ``review_rows`` and ``review_dates`` for reports."""
     attached = attach_pages(frontier, snapshots if index is None else index)
-    return gated_records(attached, chosen_fields(attached, snapshots, rules), profiles)
+    return gated_records(attached, chosen_fields(attached, snapshots, rules, name_missing=outcomes_only), profiles)
 
 
 def gated_records(attached: DataFrame, fields: DataFrame, profiles: DataFrame, file_key: Column | None = None) -> DataFrame:
     """Outcome, reason and file key of every entry of ``attached``, whose ``snapshot_id`` names its capture.
 
-    ``fields`` has one row per capture: the record fields, their ``*_broken`` flags and any columns for reports."""
+    ``fields`` has one row per capture: the record fields, their ``*_broken`` flags and any columns for reports;
+    also ``missing``, if the names of its missing fields are known already."""
     parsed = fields.withColumn("page", F.col("snapshot_id").cast("string")).drop("snapshot_id")
     prof = profiles.select("category", "required", "out_dir", "file_prefix")
     # Entries without a capture find no page; a key of their own keeps them from meeting in one task.
@@ -123,7 +132,8 @@ def gated_records(attached: DataFrame, fields: DataFrame, profiles: DataFrame, f
     # Spark takes the fields for far smaller than they are, as it goes by the compressed table, and would broadcast them.
     rec = attached.withColumn("page", page).join(parsed.hint("merge"), "page", "left").join(prof, "category", "left")
     captured = F.col("snapshot_id").isNotNull()
-    status, reason = outcome(captured, first_missing_required("required"))
+    missing = F.col("missing") if "missing" in fields.columns else None
+    status, reason = outcome(captured, first_missing_required("required", missing))
     more = ["technical_broken", "additional_broken", "reviews_broken", "review_rows", "review_dates"]
     return rec.select(
         "file_id",
